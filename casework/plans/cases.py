@@ -25,6 +25,18 @@ def objects(spark: SparkSession, tables_dir: str, customer=None, case=None, keep
     return case_objects(files, customer, case, keep)
 
 
+def staged_objects(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Parse every case object once and write them to a staged Parquet table in the shared folder.
+
+    Queries that join several entities of the same documents read this table
+    instead of parsing the JSON once per entity: Parquet gives them nested
+    column pruning, and the written table cuts the lineage back to the parse.
+    """
+    path = sinks.work_dir(spark, name)
+    objects(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def case_document_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     objs = objects(spark, tables_dir, OWNER, CASE_KEYS)
     return objs.select(
@@ -137,20 +149,20 @@ def case_compensation_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wide_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.wide_cases(objects(spark, tables_dir))
+    return J.wide_cases(staged_objects(spark, tables_dir, "wide-objects"))
 
 
 def published_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.published_detail(J.wide_cases(objects(spark, tables_dir)))
+    return P.published_detail(J.wide_cases(staged_objects(spark, tables_dir, "detail-objects")))
 
 
 def publish_compensation_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    objs = objects(spark, tables_dir)
+    objs = staged_objects(spark, tables_dir, "publish-objects")
     return P.publish_compensation_events(J.recipient_stage(objs), E.case_bookings(objs))
 
 
 def curated_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.curated_compensation(J.recipient_stage(objects(spark, tables_dir)))
+    return P.curated_compensation(J.recipient_stage(staged_objects(spark, tables_dir, "curated-objects")))
 
 
 def _load(spark: SparkSession, df: DataFrame, name: str, target: str | None) -> DataFrame:

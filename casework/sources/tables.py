@@ -27,9 +27,22 @@ def scan_table(spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
     return spark.table(name).select(*columns)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Parsing JSON bodies is the most expensive step of every case-file query.
+    A table stored as one large row group is read by a single task; only then
+    is it redistributed (round robin), so that parsing runs on every core.
+    A large table already arrives in many splits and is left untouched, so no
+    shuffle of raw text is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_case_files(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The inbound case-file table: doc_seq, file_name, arrived_ts, body."""
-    return read_table(spark, tables_dir, "case_documents", columns)
+    """The inbound case-file table: doc_seq, file_name, arrived_ts, body, spread for parsing."""
+    return spread(read_table(spark, tables_dir, "case_documents", columns))
 
 
 def read_json_case_files(spark: SparkSession, path: str) -> DataFrame:

@@ -16,9 +16,11 @@ def query_function(name):
     raise LookupError(name)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf_mid, name):
-    got = spark_rows(query_function(name)(spark, sf_mid))
-    want = duckdb_rows(SQL[name], sf_mid)
+def test_matches_reference_sql(spark, data_root, tables, name):
+    tables_dir = f"{data_root}/{tables}"
+    got = spark_rows(query_function(name)(spark, tables_dir))
+    want = duckdb_rows(SQL[name], tables_dir)
     problem = diff(got, want)
     assert problem is None, problem
