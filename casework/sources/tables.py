@@ -54,8 +54,7 @@ def read_json_case_files(spark: SparkSession, path: str) -> DataFrame:
     files gives the same keys, without numbering files in one task.
     """
     return (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.xxhash64(F.col("_metadata.file_path")).alias("doc_seq"),
             F.col("_metadata.file_path").alias("file_name"),
