@@ -74,21 +74,10 @@ def version_order():
 
 
 def case_current_version(versions: DataFrame) -> DataFrame:
-    """Latest version per case id, plus how many case objects carried the id.
-
-    ``seen`` keeps the (doc_seq, elem_pos) of every version so that merging
-    the same files again does not change ``versions_seen``.
-    """
+    """Latest version per case id, plus how many case objects carried the id (an aggregation)."""
     cur = latest_by(versions, ["case_sfdc_case_id"], version_order(), ["doc_seq", "elem_pos", "version_ts", "case_stt_nm", "award_count"])
-    seen = versions.groupBy("case_sfdc_case_id").agg(F.collect_set(F.struct("doc_seq", "elem_pos")).alias("seen"))
-    return cur.join(seen, "case_sfdc_case_id").select("*", F.size("seen").cast("bigint").alias("versions_seen"))
-
-
-def combine_case_state(rows: DataFrame) -> DataFrame:
-    """Merge step for the current-case table: newest version wins, seen sets union."""
-    cur = latest_by(rows, ["case_sfdc_case_id"], version_order(), ["doc_seq", "elem_pos", "version_ts", "case_stt_nm", "award_count"])
-    seen = rows.groupBy("case_sfdc_case_id").agg(F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
-    return cur.join(seen, "case_sfdc_case_id").select("*", F.size("seen").cast("bigint").alias("versions_seen"))
+    seen = versions.groupBy("case_sfdc_case_id").agg(F.count(F.lit(1)).alias("versions_seen"))
+    return cur.join(seen, "case_sfdc_case_id")
 
 
 def out_of_order_versions(versions: DataFrame) -> DataFrame:
@@ -115,35 +104,14 @@ AWARD_STATE_VALUES = ["sfdc_case_id", "pcid", "comp_typ_ds", "comp_stt_cd", "com
 AWARD_STATE_COLUMNS = ["sfdc_comp_typ_id", *AWARD_STATE_VALUES, "first_crtd_ts", "version_count"]
 
 
-def _state_order(prefix: str = "") -> list:
-    return [F.col(f"{prefix}{c}") for c in AWARD_STATE_ORDER]
-
-
-def award_state_updates(history: DataFrame) -> DataFrame:
-    """Award state rows from history: current version, first creation, digests of distinct versions."""
-    # Timestamps enter the digest as epoch microseconds, so it does not depend on the session time zone.
-    parts = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in history.dtypes]
-    digest = F.sha2(F.to_json(F.struct(*parts)), 256)
-    rows = history.select("*", digest.alias("digest"))
-    cur = latest_by(rows, ["sfdc_comp_typ_id"], _state_order(), AWARD_STATE_VALUES)
-    agg = rows.groupBy("sfdc_comp_typ_id").agg(
-        F.min("comp_crtd_ts").alias("first_crtd_ts"), F.collect_set("digest").alias("versions")
+def award_state(versions: DataFrame) -> DataFrame:
+    """Award state from distinct award versions: current version, first creation time, version count."""
+    order = [F.col(c) for c in AWARD_STATE_ORDER]
+    cur = latest_by(versions, ["sfdc_comp_typ_id"], order, AWARD_STATE_VALUES)
+    agg = versions.groupBy("sfdc_comp_typ_id").agg(
+        F.min("comp_crtd_ts").alias("first_crtd_ts"), F.count(F.lit(1)).alias("version_count")
     )
-    return cur.join(agg, "sfdc_comp_typ_id")
-
-
-def combine_award_state(rows: DataFrame) -> DataFrame:
-    """Merge step for the award state table: newer version wins, older kept, versions union."""
-    cur = latest_by(rows, ["sfdc_comp_typ_id"], _state_order(), AWARD_STATE_VALUES)
-    agg = rows.groupBy("sfdc_comp_typ_id").agg(
-        F.min("first_crtd_ts").alias("first_crtd_ts"),
-        F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"),
-    )
-    return cur.join(agg, "sfdc_comp_typ_id")
-
-
-def award_state_view(state: DataFrame) -> DataFrame:
-    return state.select(*AWARD_STATE_COLUMNS[:-1], F.size("versions").cast("bigint").alias("version_count"))
+    return cur.join(agg, "sfdc_comp_typ_id").select(*AWARD_STATE_COLUMNS)
 
 
 def file_award_candidates(objs: DataFrame) -> DataFrame:

@@ -31,22 +31,29 @@ def out_of_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_current_version(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
-    """Merge the case versions of the files into the current-case table and return it."""
+    """Merge the case versions of the files into the current-case table and return it.
+
+    Versions go to a log keyed by case id; the current row of every touched
+    case is rebuilt from its logged versions, so re-applying files changes
+    nothing and ``versions_seen`` never double counts.
+    """
     path = state_path or sinks.work_dir(spark, "case-state")
-    updates = V.case_current_version(_versions(spark, tables_dir)).drop("versions_seen")
-    sinks.merge_by_key(spark, updates, path, "case_sfdc_case_id", V.combine_case_state)
-    state = spark.read.parquet(path)
-    return state.select(
+    sinks.merge_versions(spark, _versions(spark, tables_dir), f"{path}/versions", f"{path}/current", "case_sfdc_case_id", V.case_current_version)
+    return spark.read.parquet(f"{path}/current").select(
         "case_sfdc_case_id", "doc_seq", "elem_pos", "version_ts", "case_stt_nm", "award_count", "versions_seen"
     )
 
 
 def award_current_state(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
-    """Upsert award versions from history into the award state table and return it."""
+    """Upsert award versions from history into the award state table and return it.
+
+    Distinct history rows are logged per award; each touched award's state
+    (newest version, first creation, version count) is rebuilt from its log.
+    """
     path = state_path or sinks.work_dir(spark, "award-state")
-    updates = V.award_state_updates(read_table(spark, tables_dir, "compensation_history"))
-    sinks.merge_by_key(spark, updates, path, "sfdc_comp_typ_id", V.combine_award_state)
-    return V.award_state_view(spark.read.parquet(path))
+    versions = read_table(spark, tables_dir, "compensation_history")
+    sinks.merge_versions(spark, versions, f"{path}/versions", f"{path}/current", "sfdc_comp_typ_id", V.award_state)
+    return spark.read.parquet(f"{path}/current").select(*V.AWARD_STATE_COLUMNS)
 
 
 def award_state_merge(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,36 +86,74 @@ def key_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def merge_by_key(
     spark: SparkSession,
     updates: DataFrame,
     path: str,
     key: str,
-    combine,
+    combine=None,
     buckets: int = 64,
 ) -> None:
-    """Merge ``updates`` into the keyed state table at ``path``.
+    """Merge ``updates`` into the keyed table at ``path``.
 
     The table is partitioned by a hash bucket of ``key``.  Only buckets that
-    receive updates are read, combined with the updates by ``combine`` (a
-    function of the union of old and new rows that returns one row per key)
-    and rewritten with dynamic partition overwrite; other buckets are not
-    touched.  ``combine`` must be idempotent and order-free (for example
-    "newest wins" by a total order), so replaying a merge changes nothing.
-    The combined rows are checkpointed to the shared folder before the
-    rewrite, because a folder cannot be overwritten while it is being read.
+    receive updates are read and rewritten (dynamic partition overwrite);
+    other buckets are not touched.  With ``combine`` None an update row
+    replaces the rows of its key; otherwise ``combine`` maps the union of old
+    and new rows to the merged rows, and must be idempotent and order-free
+    (for example "newest wins" by a total order) so that replaying a merge
+    changes nothing.  The merged rows are checkpointed to the shared folder
+    before the rewrite, because a folder cannot be overwritten while it is
+    being read.
     """
+    shared_dir(spark)
     upd = updates.withColumn("key_bucket", key_bucket(F.col(key), buckets))
-    try:
-        current = spark.read.parquet(path)
+    current = _read_if_exists(spark, path)
+    if current is None:
+        merged_in = upd
+    else:
         touched = upd.select("key_bucket").distinct()
         old = current.join(touched, "key_bucket", "left_semi").select(*upd.columns)
+        if combine is None:
+            old = old.join(upd.select(key).distinct(), key, "left_anti")
         merged_in = old.unionByName(upd)
-    except Exception as err:  # first merge: no table yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        merged_in = upd
+    body = merged_in.drop("key_bucket")
+    merged = (body if combine is None else combine(body)).withColumn("key_bucket", key_bucket(F.col(key), buckets))
+    overwrite_partitions(merged.checkpoint(eager=True), path, ["key_bucket"])
+
+
+def merge_versions(
+    spark: SparkSession,
+    versions: DataFrame,
+    log_path: str,
+    state_path: str,
+    key: str,
+    summarize,
+    buckets: int = 64,
+) -> None:
+    """Record distinct versions in a log table, then rebuild the state rows of the keys they touch.
+
+    The log is keyed like the state and merged by ``distinct``, so applying
+    the same versions twice adds nothing.  ``summarize`` turns all logged
+    versions of the touched keys into one state row per key (for example the
+    newest version plus a count); those rows replace the old ones.  Counts are
+    aggregations over the log, so no key's versions are ever gathered into
+    one row, however many there are.
+    """
     shared_dir(spark)
-    merged = combine(merged_in.drop("key_bucket")).withColumn("key_bucket", key_bucket(F.col(key), buckets))
-    merged = merged.checkpoint(eager=True)
-    overwrite_partitions(merged, path, ["key_bucket"])
+    versions = versions.checkpoint(eager=True)
+    merge_by_key(spark, versions, log_path, key, lambda rows: rows.distinct(), buckets)
+    touched = versions.select(key).distinct()
+    log = spark.read.parquet(log_path)
+    buckets_touched = touched.select(key_bucket(F.col(key), buckets).alias("key_bucket")).distinct()
+    mine = log.join(buckets_touched, "key_bucket", "left_semi").drop("key_bucket").join(touched, key, "left_semi")
+    merge_by_key(spark, summarize(mine), state_path, key, None, buckets)

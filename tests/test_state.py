@@ -14,18 +14,20 @@ def as_rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_award_state_merge_in_parts_equals_whole_and_is_idempotent(spark, sf_mid):
+def test_award_state_in_parts_equals_whole_and_is_idempotent(spark, sf_mid):
     history = spark.read.parquet(f"{sf_mid}/compensation_history.parquet")
-    whole_path = tempfile.mkdtemp(prefix="award-whole-") + "/state"
-    parts_path = tempfile.mkdtemp(prefix="award-parts-") + "/state"
-    sinks.merge_by_key(spark, V.award_state_updates(history), whole_path, "sfdc_comp_typ_id", V.combine_award_state)
+    whole = tempfile.mkdtemp(prefix="award-whole-")
+    parts = tempfile.mkdtemp(prefix="award-parts-")
+    key = "sfdc_comp_typ_id"
+    sinks.merge_versions(spark, history, f"{whole}/log", f"{whole}/state", key, V.award_state)
     late = F.col("comp_lst_mdfd_ts") >= F.lit("2025-01-01").cast("timestamp")
-    for part in (history.where(late), history.where(~late), history.where(late)):
-        sinks.merge_by_key(spark, V.award_state_updates(part), parts_path, "sfdc_comp_typ_id", V.combine_award_state)
-    whole = V.award_state_view(spark.read.parquet(whole_path))
-    parts = V.award_state_view(spark.read.parquet(parts_path))
-    assert as_rows(whole) == as_rows(parts)
-    assert whole.count() == history.select("sfdc_comp_typ_id").distinct().count()
+    for part in (history.where(late), history.where(~late), history.where(late), history):
+        sinks.merge_versions(spark, part, f"{parts}/log", f"{parts}/state", key, V.award_state)
+    a = spark.read.parquet(f"{whole}/state").select(*V.AWARD_STATE_COLUMNS)
+    b = spark.read.parquet(f"{parts}/state").select(*V.AWARD_STATE_COLUMNS)
+    assert as_rows(a) == as_rows(b)
+    assert a.count() == history.select(key).distinct().count()
+    assert as_rows(a) == as_rows(V.award_state(history.distinct()))
 
 
 def test_case_state_rerun_changes_nothing(spark, sf_small):
