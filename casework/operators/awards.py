@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casework.functions import rules as R
 from casework.functions.text import hours_between, none_label, trim_upper, utc_month
 from casework.operators.latest import descending, latest_by
+from casework.operators.timeline import max_before
 
 AWARD = "sfdc_comp_typ_id"
 MODIFIED = "comp_lst_mdfd_ts"
@@ -164,24 +165,27 @@ def customer_compensation_summary(history: DataFrame) -> DataFrame:
     )
 
 
-def award_status_transitions(history: DataFrame) -> DataFrame:
-    """Status changes per award, consecutive repeats collapsed, with hours spent in the previous status."""
-    rows = history.distinct().select(AWARD, MODIFIED, trim_upper("comp_stt_cd").alias("s")).distinct()
-    # Award groups hold a few versions each, so per-award ordering is small.
-    w = Window.partitionBy(AWARD).orderBy(F.col(MODIFIED), F.col("s").asc_nulls_first())
-    marked = rows.select("*", F.lag("s").over(w).alias("prev_s"), F.row_number().over(w).alias("rn"))
-    kept = marked.where((F.col("rn") == 1) | ~F.col("s").eqNullSafe(F.col("prev_s"))).drop("prev_s", "rn")
-    w2 = Window.partitionBy(AWARD).orderBy(F.col(MODIFIED), F.col("s").asc_nulls_first())
-    steps = kept.select(
+def award_status_transitions(history: DataFrame, bucket_days: int = 30) -> DataFrame:
+    """Status changes per award, consecutive repeats collapsed, with hours spent in the previous status.
+
+    Each version is compared with the previous one in (time, status) order;
+    the previous row comes from :func:`max_before` over (award, time bucket)
+    windows, so one award with a very long history is still spread out.
+    """
+    rows = history.select(AWARD, MODIFIED, trim_upper("comp_stt_cd").alias("s")).distinct()
+    t_us = F.unix_micros(MODIFIED)
+    bucket = F.floor(t_us / F.lit(bucket_days * 86_400_000_000))
+    order = [F.col(MODIFIED), F.col("s").asc_nulls_first()]
+    point = F.struct(t_us.alias("t"), F.col("s").alias("s"))
+    with_prev = max_before(rows, AWARD, bucket, order, point)
+    kept = with_prev.where(F.col("before").isNull() | ~F.col("s").eqNullSafe(F.col("before.s"))).drop("before")
+    steps = max_before(kept, AWARD, bucket, order, point)
+    return steps.where(F.col("before").isNotNull()).select(
         AWARD,
-        F.lag("s").over(w2).alias("from_status"),
+        F.col("before.s").alias("from_status"),
         F.col("s").alias("to_status"),
         F.col(MODIFIED).alias("changed_ts"),
-        F.lag(MODIFIED).over(w2).alias("prev_ts"),
-        F.row_number().over(w2).alias("rn"),
-    )
-    return steps.where(F.col("rn") > 1).select(
-        AWARD, "from_status", "to_status", "changed_ts", hours_between("changed_ts", "prev_ts").alias("hours_in_from")
+        ((t_us - F.col("before.t")).cast("double") / F.lit(3_600_000_000.0)).alias("hours_in_from"),
     )
 
 

@@ -17,7 +17,7 @@ so both operators here partition by (customer, time bucket) instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -27,6 +27,37 @@ def _bucket(t_us, width_us: int):
     return F.floor(t_us / F.lit(width_us)).cast("long")
 
 
+def max_before(
+    rows: DataFrame,
+    key: str,
+    bucket: Column,
+    order: list[Column],
+    value: Column,
+    strictly_earlier_by: str | None = None,
+) -> DataFrame:
+    """Return ``rows`` with ``before``: the greatest ``value`` over the key's earlier rows.
+
+    Rows are ordered by ``order``; "earlier" means an earlier row in that
+    order, or, with ``strictly_earlier_by``, a row whose value in that single
+    numeric order column is smaller (ties do not see each other).  The
+    greatest earlier struct of (order, payload) is the previous row, so this
+    also serves as a skew-safe ``lag``.  ``bucket`` must be non-decreasing
+    along ``order``: windows run per (key, bucket), and what earlier buckets
+    contribute comes from a one-row-per-bucket summary.
+    """
+    df = rows.withColumn("_b", bucket).withColumn("_v", value)
+    w = Window.partitionBy(key, "_b").orderBy(*order)
+    frame = (
+        w.rangeBetween(Window.unboundedPreceding, -1) if strictly_earlier_by else w.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = df.withColumn("_local", F.max("_v").over(frame))
+    summary = df.groupBy(key, "_b").agg(F.max("_v").alias("_bmax"))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(key, "_b", F.max("_bmax").over(earlier).alias("_carry"))
+    joined = local.join(carry, [key, "_b"])
+    return joined.withColumn("before", F.greatest("_local", "_carry")).drop("_b", "_v", "_local", "_carry")
+
+
 def max_in_window(events: DataFrame, key: str, ts: str, window_days: int) -> DataFrame:
     """Per key: the largest number of events in any [t, t + window] starting at an event.
 

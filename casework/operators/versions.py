@@ -7,11 +7,12 @@ of each case and award, as aggregations keyed by case or award id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.text import parse_utc, trim_upper
 from casework.operators.latest import latest_by
+from casework.operators.timeline import max_before
 from casework.sources.documents import parse_documents
 
 DAY_SECONDS = 86_400
@@ -80,17 +81,30 @@ def case_current_version(versions: DataFrame) -> DataFrame:
     return cur.join(seen, "case_sfdc_case_id")
 
 
-def out_of_order_versions(versions: DataFrame) -> DataFrame:
-    """Cases where a strictly newer version arrived (smaller doc_seq) before an older one."""
+def out_of_order_versions(versions: DataFrame, seq_bucket: int = 1_000_000) -> DataFrame:
+    """Cases where a strictly newer version arrived (smaller doc_seq) before an older one.
+
+    A version is out of order when some version with a smaller doc_seq has a
+    later time: the greatest time among strictly earlier arrivals exceeds its
+    own.  That running maximum is computed per (case, doc_seq range), so a
+    case with a great many versions is spread over several tasks.
+    """
     timed = versions.where(F.col("version_ts").isNotNull()).select(
         "case_sfdc_case_id", "doc_seq", F.unix_micros("version_ts").alias("t")
     )
-    # A case has a few versions, so ordering one case's versions is small.
-    earlier = Window.partitionBy("case_sfdc_case_id").orderBy("doc_seq").rangeBetween(Window.unboundedPreceding, -1)
-    flagged = timed.select("*", (F.max("t").over(earlier) > F.col("t")).alias("inverted"))
+    flagged = max_before(
+        timed,
+        "case_sfdc_case_id",
+        F.floor(F.col("doc_seq") / F.lit(seq_bucket)),
+        [F.col("doc_seq")],
+        F.col("t"),
+        strictly_earlier_by="doc_seq",
+    )
     newest = F.max(F.struct(F.col("t"), (-F.col("doc_seq")).alias("neg_seq")))
     per_case = flagged.groupBy("case_sfdc_case_id").agg(
-        F.max(F.coalesce("inverted", F.lit(False))).alias("inverted"), newest.alias("n"), F.max("doc_seq").alias("last")
+        F.max(F.coalesce(F.col("before") > F.col("t"), F.lit(False))).alias("inverted"),
+        newest.alias("n"),
+        F.max("doc_seq").alias("last"),
     )
     return per_case.where("inverted").select(
         "case_sfdc_case_id", (-F.col("n.neg_seq")).alias("newest_doc_seq"), F.col("last").alias("last_arrived_doc_seq")
