@@ -201,18 +201,9 @@ def recipient_customers(objs: DataFrame) -> DataFrame:
     Columns: sfdc_acct_id, the 27 customer columns, loyaltymemberid, carriercode.
     Deduplicated before any join so that repeated documents add nothing.
     """
-    cust = objs.select(*owner_columns(), *fields("customer", CUSTOMER_FIELDS)).distinct()
-    loyal = customer_loyalty(objs)
-    return (
-        cust.join(loyal, "pcid", "left")
-        .select(
-            "sfdc_acct_id",
-            *CUSTOMER_COLUMNS,
-            F.coalesce("loyaltymemberid", F.lit("")).alias("loyaltymemberid"),
-            F.coalesce("carriercode", F.lit("")).alias("carriercode"),
-        )
-        .distinct()
-    )
+    from casework.operators.joins import customer_with_loyalty
+
+    return customer_with_loyalty(objs).drop("pcid").distinct()
 
 
 # -------------------------------------------------------------------- cases

@@ -28,6 +28,23 @@ J5_COLUMNS = [*J4_COLUMNS, *TICKET_COLUMNS]
 WIDE_COLUMNS = [*J5_COLUMNS, "flightleg"]
 
 
+J1_COLUMNS = ["pcid", "sfdc_acct_id", *CUSTOMER_BLOCK]
+
+
+def customer_with_loyalty(objs: DataFrame) -> DataFrame:
+    """Distinct customers with each pooled loyalty membership, '' where a customer has none (31 columns)."""
+    cust = objs.select(*E.owner_columns(), *E.fields("customer", E.CUSTOMER_FIELDS)).distinct()
+    loyal = E.customer_loyalty(objs)
+    j = cust.join(loyal, "pcid", "left")
+    return j.select(
+        "pcid",
+        "sfdc_acct_id",
+        *E.CUSTOMER_COLUMNS,
+        F.coalesce("loyaltymemberid", F.lit("")).alias("loyaltymemberid"),
+        F.coalesce("carriercode", F.lit("")).alias("carriercode"),
+    )
+
+
 def case_compensation(cases: DataFrame, values: DataFrame) -> DataFrame:
     """Cases left-joined to their award values on case id and case number (46 columns).
 

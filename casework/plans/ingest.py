@@ -32,6 +32,7 @@ class IngestTargets:
 
     quarantine: str
     staged_objects: str
+    staged_recipients: str
     curated_compensation: str
     curated_bookings: str
     curated_tickets: str
@@ -43,6 +44,7 @@ class IngestTargets:
         return IngestTargets(
             quarantine=f"{base}/quarantine",
             staged_objects=f"{base}/staged_case_objects",
+            staged_recipients=f"{base}/staged_recipients",
             curated_compensation=f"{base}/curated_compensation",
             curated_bookings=f"{base}/curated_bookings",
             curated_tickets=f"{base}/curated_tickets",
@@ -61,7 +63,9 @@ def ingest_files(spark: SparkSession, files: DataFrame, targets: IngestTargets,
     if not gate["has_compensation"]:
         return False
 
-    j3 = J.recipient_stage(objs)
+    # The recipient stage feeds two targets; write it once instead of joining twice.
+    J.recipient_stage(objs).write.mode("overwrite").parquet(targets.staged_recipients)
+    j3 = spark.read.parquet(targets.staged_recipients)
     bookings = E.case_bookings(objs)
     loads = [
         (P.curated_compensation(j3), targets.curated_compensation),

@@ -66,6 +66,17 @@ def overwrite_table(df: DataFrame, path: str, columns: list[str] | None = None,
     out.write.mode("overwrite").format(fmt).save(path)
 
 
+def insert_overwrite(df: DataFrame, table: str, columns: list[str]) -> None:
+    """Replace all rows of an existing catalog table, columns matched by the named layout order."""
+    check_layout(df, columns).write.insertInto(table, overwrite=True)
+
+
+def conform(df: DataFrame, layout: list[tuple[str, str | Column]]) -> DataFrame:
+    """Fit rows to an ordered layout of (name, source): a column name to copy or a Column (constant, rule)."""
+    cols = [(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in layout]
+    return df.select(*cols)
+
+
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Append rejected rows to a quarantine folder (Parquet)."""
     df.write.mode("append").parquet(path)
