@@ -114,5 +114,12 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
     return micros.cast("double") / F.lit(3_600_000_000.0)
 
 
-def seconds(ts: Column | str) -> Column:
-    return F.unix_seconds(col_or_name(ts))
+def pluck(array: Column | str, path: str) -> Column:
+    """One nested field taken from every element of an array of structs (NULL for NULL elements)."""
+    return F.transform(col_or_name(array), lambda e: _nested(e, path))
+
+
+def _nested(e: Column, path: str) -> Column:
+    for part in path.split("."):
+        e = e.getField(part)
+    return e

@@ -137,6 +137,11 @@ def leg_struct() -> Column:
     return F.struct(*[F.col(c).alias(k) for c, k in zip(LEG_COLUMNS, LEG_JSON_KEYS)])
 
 
+def legs_json(legs: Column | str) -> Column:
+    """Compact JSON text of an array of leg structs; NULL fields are left out, non-ASCII is kept."""
+    return F.to_json(F.col(legs) if isinstance(legs, str) else legs)
+
+
 def rollup_flight_legs(feedback: DataFrame) -> DataFrame:
     """One compact JSON array of legs per case id, legs sorted, repeats kept, NULL keys omitted.
 
@@ -146,7 +151,7 @@ def rollup_flight_legs(feedback: DataFrame) -> DataFrame:
     grouped = feedback.groupBy(F.col("sfdc_case_id").alias("fl_sfdc_case_id")).agg(
         F.sort_array(F.collect_list(leg_struct())).alias("legs")
     )
-    return grouped.select("fl_sfdc_case_id", F.to_json("legs").alias("compensationflightlegs_str"))
+    return grouped.select("fl_sfdc_case_id", legs_json("legs").alias("compensationflightlegs_str"))
 
 
 def feedback_without_case_file(feedback: DataFrame, known_cases: DataFrame) -> DataFrame:

@@ -66,3 +66,10 @@ def case_objects(
 def invalid_case_files(files: DataFrame) -> DataFrame:
     """Files whose body is not a JSON object or array: doc_seq, file_name, arrived_ts."""
     return files.where(~body_is_valid(F.col("body"))).select("doc_seq", "file_name", "arrived_ts")
+
+
+def read_case_documents(spark, path: str, customer: list[str] | None = None, case: list[str] | None = None) -> DataFrame:
+    """Case objects of the landed JSON files under ``path`` (one document or array per file)."""
+    from casework.sources.tables import read_json_case_files, spread
+
+    return case_objects(spread(read_json_case_files(spark, path)), customer, case, keep=("doc_seq", "file_name"))

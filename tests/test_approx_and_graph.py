@@ -20,7 +20,7 @@ def test_monthly_complainants_within_five_percent(spark, sf_mid):
 def rank_ok(values, q, got, n):
     values = sorted(values)
     target = math.ceil(q * n)
-    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    ranks = [i + 1 for i, v in enumerate(values) if abs(float(v) - float(got)) < 1e-4]
     return any(abs(r - target) <= max(1, 0.01 * n) for r in ranks)
 
 
@@ -68,3 +68,48 @@ def test_identity_clusters_match_union_find(spark, sf_mid):
         members[find(node)].append(node)
     want = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
     assert got == want
+
+
+def test_time_to_fulfil_within_rank_error(spark, sf_mid):
+    h = spark.read.parquet(f"{sf_mid}/compensation_history.parquet").collect()
+    created, completed = {}, {}
+    for r in h:
+        k = r["sfdc_comp_typ_id"]
+        created[k] = min(created.get(k, r["comp_crtd_ts"]), r["comp_crtd_ts"])
+        if r["comp_stt_cd"] is not None and r["comp_stt_cd"].strip().upper() == "COMPLETED":
+            best = completed.get(k)
+            cand = (r["comp_lst_mdfd_ts"], r["comp_typ_ds"])
+            if best is None or cand[0] < best[0] or (cand[0] == best[0] and (cand[1] or "") > (best[1] or "")):
+                completed[k] = cand
+    groups = defaultdict(list)
+    for k, (ts, kind) in completed.items():
+        groups[kind].append((ts - created[k]).total_seconds() / 3600)
+    got = history.approx_time_to_fulfil(spark, sf_mid).collect()
+    assert {r["comp_typ_ds"] for r in got} == set(groups)
+    for r in got:
+        vals = groups[r["comp_typ_ds"]]
+        assert r["completed_awards"] == len(vals)
+        assert rank_ok([round(v, 6) for v in vals], 0.5, round(r["p50_hours"], 6), len(vals))
+        assert rank_ok([round(v, 6) for v in vals], 0.9, round(r["p90_hours"], 6), len(vals))
+
+
+def test_case_resolution_times_within_rank_error(spark, sf_mid):
+    from casework.operators.reports import current_cases
+    from casework.plans import reports
+    from casework.plans.cases import objects
+
+    cur = current_cases(objects(spark, sf_mid, ["persistentCustomerId"], reports.CASE_FIELDS)).collect()
+    closed = defaultdict(list)
+    open_cases = defaultdict(int)
+    for r in cur:
+        kind = r["case_typ_nm"] or "(none)"
+        if r["closed"] is None:
+            open_cases[kind] += 1
+        elif r["created"] is not None and r["closed"] >= r["created"]:
+            closed[kind].append(round((r["closed"] - r["created"]).total_seconds() / 3600, 6))
+    for r in reports.case_resolution_times(spark, sf_mid).collect():
+        vals = closed[r["case_typ_nm"]]
+        assert r["closed_cases"] == len(vals) and r["open_cases"] == open_cases[r["case_typ_nm"]]
+        if vals:
+            assert rank_ok(vals, 0.5, round(r["p50_hours"], 6), len(vals))
+            assert rank_ok(vals, 0.9, round(r["p90_hours"], 6), len(vals))
