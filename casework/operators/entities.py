@@ -209,11 +209,12 @@ def recipient_customers(objs: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------- cases
 
 
-def cases(objs: DataFrame) -> DataFrame:
+def cases(objs: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Case headers with the owner's two identifiers and the account number (24 columns)."""
-    return objs.select(
+    rows = objs.select(
         *owner_columns(), *fields("customer_case", CASE_FIELDS), F.col("customer_case.accountNum").alias("accountnum")
-    ).distinct()
+    )
+    return rows.distinct() if deduplicate else rows
 
 
 def cases_flat(objs: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ J1_COLUMNS = ["pcid", "sfdc_acct_id", *CUSTOMER_BLOCK]
 def customer_with_loyalty(objs: DataFrame) -> DataFrame:
     """Distinct customers with each pooled loyalty membership, '' where a customer has none (31 columns)."""
     cust = objs.select(*E.owner_columns(), *E.fields("customer", E.CUSTOMER_FIELDS)).distinct()
-    loyal = E.customer_loyalty(objs)
-    j = cust.join(loyal, "pcid", "left")
+    # A customer without memberships finds no match and gets '' below, which is
+    # what pooling the memberships per customer gives, without a second pass.
+    j = cust.join(E.loyalty_members(objs), "pcid", "left")
     return j.select(
         "pcid",
         "sfdc_acct_id",
@@ -88,7 +89,7 @@ def with_leg_payloads(j5: DataFrame, legs: DataFrame) -> DataFrame:
 
 def recipient_stage(objs: DataFrame) -> DataFrame:
     """J3: cases, award values and recipients, from case objects."""
-    j2 = case_compensation(E.cases(objs), E.compensation_values(objs))
+    j2 = case_compensation(E.cases(objs, deduplicate=False), E.compensation_values(objs))
     return with_recipient(j2, E.recipient_customers(objs))
 
 

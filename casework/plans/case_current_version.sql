@@ -10,4 +10,4 @@ WITH v AS (
          count(*) OVER (PARTITION BY case_sfdc_case_id) AS versions_seen
   FROM v
 )
-SELECT case_sfdc_case_id, doc_seq, elem_pos, version_ts, case_stt_nm, award_count, versions_seen FROM r WHERE rn = 1
+SELECT case_sfdc_case_id, doc_seq, elem_pos, timezone('UTC', version_ts) AS version_ts, case_stt_nm, award_count, versions_seen FROM r WHERE rn = 1

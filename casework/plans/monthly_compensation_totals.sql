@@ -3,7 +3,7 @@ WITH cur AS (
          min(comp_crtd_ts) OVER (PARTITION BY sfdc_comp_typ_id) AS first_crtd
   FROM compensation_history
 ), c AS (
-  SELECT CAST(date_trunc('month', first_crtd) AS DATE) AS month,
+  SELECT CAST(date_trunc('month', timezone('UTC', first_crtd)) AS DATE) AS month,
     coalesce(CASE
       WHEN comp_typ_ds = 'ECV' THEN 'TCV'
       WHEN comp_typ_ds IN ('Cash', 'Check', 'International Payments') THEN 'Monetary'

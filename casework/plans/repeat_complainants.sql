@@ -3,7 +3,7 @@ WITH p AS (
   FROM feedback_history WHERE pcid IS NOT NULL AND sfdc_case_id IS NOT NULL GROUP BY 1, 2
 ), w AS (
   SELECT a.pcid, a.t, count(*) AS n
-  FROM p a JOIN p b ON a.pcid = b.pcid AND b.t >= a.t AND b.t <= a.t + INTERVAL 30 DAY
+  FROM p a JOIN p b ON a.pcid = b.pcid AND epoch_us(b.t) >= epoch_us(a.t) AND epoch_us(b.t) <= epoch_us(a.t) + 30 * 86400000000
   GROUP BY a.pcid, a.sfdc_case_id, a.t
 ), m AS (
   SELECT pcid, max(n) AS max_cases_30d FROM w GROUP BY pcid

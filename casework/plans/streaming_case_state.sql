@@ -8,4 +8,4 @@ WITH v AS (
   SELECT *, row_number() OVER (PARTITION BY case_sfdc_case_id ORDER BY version_ts DESC NULLS LAST, doc_seq DESC, elem_pos ASC) AS rn
   FROM v
 )
-SELECT case_sfdc_case_id, doc_seq, version_ts, case_stt_nm FROM r WHERE rn = 1
+SELECT case_sfdc_case_id, doc_seq, timezone('UTC', version_ts) AS version_ts, case_stt_nm FROM r WHERE rn = 1

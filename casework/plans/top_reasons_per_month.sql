@@ -4,7 +4,7 @@ WITH r AS (
          min(comp_crtd_ts) OVER (PARTITION BY sfdc_comp_typ_id) AS first_crtd
   FROM compensation_history
 ), c AS (
-  SELECT CAST(date_trunc('month', first_crtd) AS DATE) AS month, comp_rsn_txt AS reason, count(*) AS awards
+  SELECT CAST(date_trunc('month', timezone('UTC', first_crtd)) AS DATE) AS month, comp_rsn_txt AS reason, count(*) AS awards
   FROM r WHERE rn = 1 AND comp_rsn_txt IS NOT NULL GROUP BY 1, 2
 ), k AS (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY awards DESC, reason ASC) AS rank FROM c
