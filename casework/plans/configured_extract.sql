@@ -1,0 +1 @@
+SELECT * FROM compensation_history

@@ -42,7 +42,7 @@ DEFAULT_EXTRACTS: dict[str, str] = {
         "rpad(coalesce(comp_stt_cd, ''), 12, ' '), "
         "lpad(coalesce(cast(comp_amt AS STRING), ''), 14, ' '), "
         "rpad(coalesce(curr_cd_txt, ''), 3, ' '), "
-        "rpad(coalesce(date_format(comp_lst_mdfd_ts, \"yyyy-MM-dd'T'HH:mm:ss\"), ''), 19, ' ')"
+        "rpad(coalesce(date_format(to_utc_timestamp(comp_lst_mdfd_ts, current_timezone()), \"yyyy-MM-dd'T'HH:mm:ss\"), ''), 19, ' ')"
         ") AS record FROM compensation_history"
     ),
 }

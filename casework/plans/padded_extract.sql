@@ -1,0 +1,11 @@
+SELECT concat(
+  rpad(coalesce(sfdc_comp_typ_id, ''), 18, ' '),
+  rpad(coalesce(sfdc_case_id, ''), 18, ' '),
+  rpad(coalesce(pcid, ''), 12, ' '),
+  rpad(coalesce(comp_typ_ds, ''), 24, ' '),
+  rpad(coalesce(comp_stt_cd, ''), 12, ' '),
+  lpad(coalesce(CAST(comp_amt AS VARCHAR), ''), 14, ' '),
+  rpad(coalesce(curr_cd_txt, ''), 3, ' '),
+  rpad(coalesce(strftime(timezone('UTC', comp_lst_mdfd_ts), '%Y-%m-%dT%H:%M:%S'), ''), 19, ' ')
+) AS record
+FROM compensation_history

@@ -9,7 +9,12 @@ MODULES = [cases, history, versions, streams, ingest, reports]
 SQL = reference_sql.reference_sql()
 
 
+ALIASES = {"configured_extract": history.configured_extract_query}
+
+
 def query_function(name):
+    if name in ALIASES:
+        return ALIASES[name]
     for m in MODULES:
         if hasattr(m, name):
             return getattr(m, name)
