@@ -14,6 +14,7 @@ from casework.operators import joins as J
 from casework.operators import publish as P
 from casework.sources import sinks
 from casework.sources.documents import case_objects, invalid_case_files as _invalid
+from casework.schema import CUSTOMER_CASE
 from casework.sources.tables import read_case_files
 
 OWNER = ["persistentCustomerId", "customerAgent"]
@@ -25,7 +26,13 @@ def objects(spark: SparkSession, tables_dir: str, customer=None, case=None, keep
     return case_objects(files, customer, case, keep)
 
 
-def staged_objects(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+# Case blocks the wide view and the tables built from it read (no complaints or related contacts).
+WIDE_CASE_FIELDS = [
+    f.name for f in CUSTOMER_CASE.fields if f.name not in ("customerCaseComplaint", "customerCaseRelationship")
+]
+
+
+def staged_objects(spark: SparkSession, tables_dir: str, name: str, case: list[str] | None = WIDE_CASE_FIELDS) -> DataFrame:
     """Parse every case object once and write them to a staged Parquet table in the shared folder.
 
     Queries that join several entities of the same documents read this table
@@ -33,7 +40,7 @@ def staged_objects(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     column pruning, and the written table cuts the lineage back to the parse.
     """
     path = sinks.work_dir(spark, name)
-    objects(spark, tables_dir).write.parquet(path)
+    objects(spark, tables_dir, case=case).write.parquet(path)
     return spark.read.parquet(path)
 
 

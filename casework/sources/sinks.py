@@ -139,7 +139,8 @@ def merge_by_key(
         merged_in = old.unionByName(upd)
     body = merged_in.drop("key_bucket")
     merged = (body if combine is None else combine(body)).withColumn("key_bucket", key_bucket(F.col(key), buckets))
-    overwrite_partitions(merged.checkpoint(eager=True), path, ["key_bucket"])
+    # Reading and rewriting the same folder needs the merged rows materialised first.
+    overwrite_partitions(merged if current is None else merged.checkpoint(eager=True), path, ["key_bucket"])
 
 
 def merge_versions(
