@@ -87,3 +87,13 @@ def test_published_events_distinct_and_keyed(spark, sf_small):
     keyed = ev.where(F.col("tbl_row_id").isNotNull()).select("tbl_row_id", "comp_evt_id", "pcid").collect()
     assert all(r["tbl_row_id"].startswith(f"{r['pcid']}|") and r["tbl_row_id"].endswith(r["comp_evt_id"]) for r in keyed)
     assert all(r["comp_evt_id"].startswith(P.DEFAULT_SOURCE_TAG + "|") for r in keyed)
+
+
+def test_recommended_settings_scale_with_input():
+    from casework.session import recommended_settings
+
+    small = recommended_settings(10 << 20, 8)
+    big = recommended_settings(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
