@@ -2,10 +2,12 @@
 
 One run reads a batch of case files and
 
-1. quarantines files whose body is not valid JSON, so a load never half-writes;
-2. parses the valid bodies once and writes the case objects to a staged table
-   in the shared folder, which every later step reads (no re-parsing, and the
-   lineage is cut, so a lost executor does not re-run the JSON parse);
+1. quarantines files whose body is not valid JSON, so a load never half-writes
+   (they are listed from the staged table of step 2);
+2. validates and parses every body in one pass and writes the result to a
+   staged table in the shared folder, which every later step reads (no
+   re-parsing, and the lineage is cut, so a lost executor does not re-run the
+   JSON parse);
 3. stops without touching any target when no case object carries an award;
 4. overwrites the curated compensation, booking, ticket and feedback tables and
    the published compensation events.
@@ -22,7 +24,7 @@ from casework.operators import entities as E
 from casework.operators import joins as J
 from casework.operators import publish as P
 from casework.sources import sinks
-from casework.sources.documents import case_objects, invalid_case_files
+from casework.sources.documents import explode_case_objects, parse_case_files
 from casework.sources.tables import read_case_files
 
 
@@ -31,7 +33,7 @@ class IngestTargets:
     """Folders the ingest writes."""
 
     quarantine: str
-    staged_objects: str
+    staged_files: str
     staged_recipients: str
     curated_compensation: str
     curated_bookings: str
@@ -43,7 +45,7 @@ class IngestTargets:
     def under(base: str) -> "IngestTargets":
         return IngestTargets(
             quarantine=f"{base}/quarantine",
-            staged_objects=f"{base}/staged_case_objects",
+            staged_files=f"{base}/staged_case_files",
             staged_recipients=f"{base}/staged_recipients",
             curated_compensation=f"{base}/curated_compensation",
             curated_bookings=f"{base}/curated_bookings",
@@ -55,9 +57,10 @@ class IngestTargets:
 
 def ingest_files(spark: SparkSession, files: DataFrame, targets: IngestTargets, tag: str = P.DEFAULT_SOURCE_TAG) -> bool:
     """Run the ingest over ``files`` (doc_seq, file_name, arrived_ts, body); True when targets were loaded."""
-    sinks.write_quarantine(invalid_case_files(files), targets.quarantine)
-    case_objects(files, keep=("doc_seq", "file_name")).write.mode("overwrite").parquet(targets.staged_objects)
-    objs = spark.read.parquet(targets.staged_objects)
+    parse_case_files(files).write.mode("overwrite").parquet(targets.staged_files)
+    parsed = spark.read.parquet(targets.staged_files)
+    sinks.write_quarantine(parsed.where(~F.col("valid")).select("doc_seq", "file_name", "arrived_ts"), targets.quarantine)
+    objs = explode_case_objects(parsed.where("valid"), keep=("doc_seq", "file_name"))
 
     gate = E.has_compensation(objs).first()
     if not gate["has_compensation"]:

@@ -42,19 +42,24 @@ def parse_documents(body: Column, customer: list[str] | None = None, case: list[
     return F.when(body_is_valid(body), F.from_json(body, schema))
 
 
-def case_objects(
+def parse_case_files(
     files: DataFrame,
     customer: list[str] | None = None,
     case: list[str] | None = None,
-    keep: tuple[str, ...] = ("doc_seq",),
+    keep: tuple[str, ...] = ("doc_seq", "file_name", "arrived_ts"),
 ) -> DataFrame:
-    """One row per case object of each valid file.
+    """Each file with ``valid`` and its parsed ``docs`` (NULL when invalid), from one pass over the body.
 
-    Columns: the ``keep`` columns of the file, ``elem_pos``, ``customer`` and
-    ``customer_case`` (structs).  ``customer`` and ``case`` prune the parsed
-    schema to the named fields of each block.
+    Jobs that both quarantine invalid files and load the valid ones write
+    this once and read the raw text no more.
     """
-    docs = files.select(*keep, F.posexplode(parse_documents(F.col("body"), customer, case)).alias("elem_pos", "doc"))
+    body = F.col("body")
+    return files.select(*keep, body_is_valid(body).alias("valid"), parse_documents(body, customer, case).alias("docs"))
+
+
+def explode_case_objects(parsed: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) -> DataFrame:
+    """One row per case object (non-NULL document) of parsed files."""
+    docs = parsed.select(*keep, F.posexplode("docs").alias("elem_pos", "doc"))
     return docs.where(F.col("doc").isNotNull()).select(
         *keep,
         F.col("elem_pos").cast("int").alias("elem_pos"),
@@ -63,6 +68,22 @@ def case_objects(
     )
 
 
+def case_objects(
+    files: DataFrame,
+    customer: list[str] | None = None,
+    case: list[str] | None = None,
+    keep: tuple[str, ...] = ("doc_seq",),
+) -> DataFrame:
+    """One row per case object of each valid file.
+
+    Columns: the ``keep`` columns of the file, ``elem_pos``, ``customer`` and
+    ``customer_case`` (structs).  ``customer`` and ``case`` prune the parsed
+    schema to the named fields of each block.
+    """
+    parsed = files.select(*keep, parse_documents(F.col("body"), customer, case).alias("docs"))
+    return explode_case_objects(parsed, keep)
+
+
 def invalid_case_files(files: DataFrame) -> DataFrame:
     """Files whose body is not a JSON object or array: doc_seq, file_name, arrived_ts."""
     return files.where(~body_is_valid(F.col("body"))).select("doc_seq", "file_name", "arrived_ts")
