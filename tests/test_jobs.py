@@ -1,6 +1,5 @@
 """Batch jobs: history staging, extracts, ingest targets and layouts."""
 
-import json
 import os
 import tempfile
 from collections import Counter
