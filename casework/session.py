@@ -20,6 +20,7 @@ def recommended_settings(input_bytes: int, cores: int, target_partition_bytes: i
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MB),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
