@@ -29,3 +29,18 @@ def test_matches_reference_sql(spark, data_root, tables, name):
     want = duckdb_rows(SQL[name], tables_dir)
     problem = diff(got, want)
     assert problem is None, problem
+
+
+TIME_QUERIES = ["monthly_compensation_totals", "hourly_file_intake_stream", "late_case_files", "published_row_keys",
+                "flight_complaint_counts", "customer_case_episodes", "padded_extract", "award_status_transitions"]
+
+
+@pytest.mark.parametrize("name", TIME_QUERIES)
+def test_results_do_not_depend_on_session_time_zone(spark, sf_mid, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = spark_rows(query_function(name)(spark, sf_mid))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert diff(got, duckdb_rows(SQL[name], sf_mid)) is None
