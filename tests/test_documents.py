@@ -129,3 +129,28 @@ def test_narrow_and_wide_builds_agree(spark, sf_small):
     wide = J.wide_cases(objs)
     assert Counter(map(tuple, wide.select(*J.J3_COLUMNS).distinct().collect())) == Counter(map(tuple, j3.collect()))
     assert j3.count() == j3.distinct().count()
+
+
+def test_curated_bookings_without_bookings_has_null_key(spark):
+    from casework.operators import publish as P
+
+    with_award = document("P1", "A1", "C1", awards=[award("W1", "A9", [value(1, "USD", None)])])
+    objs = objs_of(spark, [with_award, document("P9", "A9", "C9")])
+    rows = {r["case_sfdc_case_id"]: r for r in P.curated_bookings(objs).collect()}
+    assert rows["C1"]["tbl_row_id"] is None and rows["C1"]["sfdc_acct_id"] == "A9" and rows["C1"]["sfdc_pnr_nm"] == ""
+    assert rows["C9"]["sfdc_acct_id"] is None
+
+
+def test_rollup_keeps_repeated_legs_and_omits_null_keys(spark):
+    from casework.operators.feedback import rollup_flight_legs
+
+    rows = [("C1", "12", "2025-01-02", None, "BBB"), ("C1", "12", "2025-01-02", None, "BBB"), ("C1", "07", "2025-01-01", "ÅAA", "CCC"),
+            (None, "1", None, None, None)]
+    df = spark.createDataFrame(rows, "sfdc_case_id string, flightnum string, flightorigindate string, "
+                                     "scheduledoriginairportcode string, scheduleddestinationairportcode string")
+    got = {r[0]: r[1] for r in rollup_flight_legs(df).collect()}
+    assert got["C1"] == ('[{"flightNum":"07","flightOriginDate":"2025-01-01","scheduledOriginAirportCode":"ÅAA",'
+                         '"scheduledDestinationAirportCode":"CCC"},'
+                         '{"flightNum":"12","flightOriginDate":"2025-01-02","scheduledDestinationAirportCode":"BBB"},'
+                         '{"flightNum":"12","flightOriginDate":"2025-01-02","scheduledDestinationAirportCode":"BBB"}]')
+    assert got[None] == '[{"flightNum":"1"}]'
