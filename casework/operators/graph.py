@@ -1,11 +1,15 @@
 """Connected components of an undirected graph, as iterated DataFrame joins.
 
-Each node starts labelled with itself; every round a node takes the least
-label among itself and its neighbours (min-label propagation).  A round is a
-join of the edge list with the labels plus a partially aggregated ``min`` per
+Each node starts labelled with itself.  Every round a node takes the least
+label among itself and its neighbours (min-label propagation) and then the
+label of that label (pointer jumping), which halves the distance a label has
+still to travel, so long chains converge in a number of rounds logarithmic in
+their length.  A round is two joins and a partially aggregated ``min`` per
 node, so a node with a huge degree (a corporate account) is reduced on every
-task before its shuffle.  The labels of each round are checkpointed to the
-shared folder to cut lineage, and rounds stop when no label changes.
+task before its shuffle; the jump joins on the label, where one large
+component is a hot key that AQE's skew-join splitting spreads.  Each round's
+labels are checkpointed to the shared folder to cut lineage, and rounds stop
+when no label changes.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``edges`` (src, dst) -> (node, cluster_id, cluster_size); cluster_id is the least node."""
     from casework.sources.sinks import shared_dir
 
@@ -25,7 +29,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        spread = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        parents = spread.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
+        jumped = spread.join(parents, spread["label"] == parents["p_node"], "left").select(
+            "node", F.least("label", F.coalesce("p_label", "label")).alias("label")
+        )
+        new = jumped.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
@@ -38,6 +47,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def identity_edges(owner_links: DataFrame, award_links: DataFrame) -> DataFrame:
     """Edges 'P:'||pcid -- 'A:'||account from ownership and award recipients; NULL ends dropped."""
+
     def link(df: DataFrame) -> DataFrame:
         return df.where(F.col("pcid").isNotNull() & F.col("acct").isNotNull()).select(
             F.concat(F.lit("P:"), "pcid").alias("src"), F.concat(F.lit("A:"), "acct").alias("dst")

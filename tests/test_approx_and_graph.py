@@ -113,3 +113,14 @@ def test_case_resolution_times_within_rank_error(spark, sf_mid):
         if vals:
             assert rank_ok(vals, 0.5, round(r["p50_hours"], 6), len(vals))
             assert rank_ok(vals, 0.9, round(r["p90_hours"], 6), len(vals))
+
+
+def test_components_of_a_long_chain_converge(spark):
+    from casework.operators.graph import connected_components
+
+    # made-up chain n0 - n1 - ... - n299 plus a separate pair
+    names = [f"n{i:03d}" for i in range(300)]
+    edges = [(a, b) for a, b in zip(names, names[1:])] + [("x1", "x2")]
+    got = {r["node"]: (r["cluster_id"], r["cluster_size"]) for r in connected_components(spark.createDataFrame(edges, "src string, dst string"), max_rounds=30).collect()}
+    assert all(got[n] == ("n000", 300) for n in names)
+    assert got["x1"] == got["x2"] == ("x1", 2)
