@@ -22,6 +22,7 @@ CASE_KEYS = ["customerCaseAgent", "caseNum"]
 
 
 def objects(spark: SparkSession, tables_dir: str, customer=None, case=None, keep=("doc_seq",)) -> DataFrame:
+    """Case objects of the case-file table, parsing only the named customer and case fields."""
     files = read_case_files(spark, tables_dir, [*keep, "body"] if "body" not in keep else list(keep))
     return case_objects(files, customer, case, keep)
 
@@ -45,6 +46,7 @@ def staged_objects(spark: SparkSession, tables_dir: str, name: str, case: list[s
 
 
 def case_document_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per case object: file and position, owner ids, case id and number, update time text."""
     objs = objects(spark, tables_dir, OWNER, CASE_KEYS)
     return objs.select(
         "doc_seq",
@@ -66,23 +68,28 @@ def invalid_case_files(spark: SparkSession, tables_dir: str, quarantine_dir: str
 
 
 def compensation_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: whether any case object carries an award element, the ingest's batch gate."""
     return E.has_compensation(objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseCompensation"]))
 
 
 def array_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Absent/NULL arrays, empty arrays and NULL elements per guarded child-array path."""
     case = ["customerCaseRelationship", "customerCaseComplaint", "customerCaseFlightLeg"]
     return E.array_completeness(objects(spark, tables_dir, ["loyaltyMembers"], case))
 
 
 def customers_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct flattened customer blocks (names, contacts, mailing address, two risk flags)."""
     return E.customers_flat(objects(spark, tables_dir, case=["caseNum"]))
 
 
 def customer_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loyalty memberships pooled per customer across case objects; '' pair when none."""
     return E.customer_loyalty(objects(spark, tables_dir, ["persistentCustomerId", "loyaltyMembers"], ["caseNum"]))
 
 
 def cases_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct case headers with the owner's customer and account ids."""
     case = [
         "customerCaseAgent",
         "caseNum",
@@ -99,48 +106,58 @@ def cases_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compensation_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per award element, values still as parallel arrays."""
     return E.compensation_awards(objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseCompensation"]))
 
 
 def compensation_values_paired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per award value, amount, currency and miles kept together."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseCompensation"])
     return E.compensation_values_paired(objs)
 
 
 def compensation_values_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award values unnested independently: every amount x currency x miles combination."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseCompensation"])
     return E.compensation_values_product(objs)
 
 
 def case_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per booking record of each case."""
     return E.case_bookings(objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "booking"]))
 
 
 def case_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ticket (accountable document) of each case."""
     return E.case_tickets(objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "accountableDocument"]))
 
 
 def case_flight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per flight-leg record of each case with cost, mileage and parsed leg payload."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseFlightLeg"])
     return E.case_flight_legs(objs)
 
 
 def case_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per complaint record of each case, with its code list and leg count."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseComplaint"])
     return E.case_complaints(objs)
 
 
 def complaint_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per complaint and complaint code."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseComplaint"])
     return E.complaint_codes(objs)
 
 
 def complaint_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per complaint, code and complained-about flight leg."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseComplaint"])
     return E.complaint_legs(objs)
 
 
 def compensation_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each award with the owner's pcid and its recipient customer (by account id)."""
     objs = objects(
         spark,
         tables_dir,
@@ -151,28 +168,34 @@ def compensation_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_compensation_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases with their award values and the type, status, amount and currency rules."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseCompensation"])
     return P.case_compensation_events(objs)
 
 
 def wide_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 88-column wide case view."""
     return J.wide_cases(staged_objects(spark, tables_dir, "wide-objects"))
 
 
 def published_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100-column detail view: the wide view plus keys, channel, aliases and loyalty attribution."""
     return P.published_detail(J.wide_cases(staged_objects(spark, tables_dir, "detail-objects")))
 
 
 def publish_compensation_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct published compensation events (45 columns) with all business rules."""
     objs = staged_objects(spark, tables_dir, "publish-objects")
     return P.publish_compensation_events(J.recipient_stage(objs), E.case_bookings(objs))
 
 
 def curated_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated compensation rows (111 columns) keyed by case id and award id."""
     return P.curated_compensation(J.recipient_stage(staged_objects(spark, tables_dir, "curated-objects")))
 
 
 def _load(spark: SparkSession, df: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Overwrite the table at ``target`` (or a new folder) as ORC and return it read back."""
     path = target or sinks.work_dir(spark, name)
     sinks.overwrite_table(df, path, df.columns, fmt="orc")
     return spark.read.orc(path)
@@ -191,19 +214,23 @@ def curated_tickets(spark: SparkSession, tables_dir: str, target: str | None = N
 
 
 def curated_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated feedback rows keyed by case id and feedback id: complaints x codes x legs."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseComplaint"])
     return P.curated_feedback(objs)
 
 
 def loyalty_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loyalty carrier and account for each award from the case owner's first membership."""
     objs = objects(spark, tables_dir, ["persistentCustomerId", "loyaltyMembers"], [*CASE_KEYS, "customerCaseCompensation"])
     return P.loyalty_attribution(objs)
 
 
 def case_created_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each case's creation time re-written as UTC ISO-8601 text with milliseconds."""
     return P.case_created_iso(objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseAgent", "caseCreatedDate"]))
 
 
 def published_row_keys(spark: SparkSession, tables_dir: str, tag: str = P.DEFAULT_SOURCE_TAG) -> DataFrame:
+    """Published row key and event id for each award of each case object."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "caseCreatedDate", "customerCaseCompensation"])
     return P.published_row_keys(objs, tag)

@@ -49,10 +49,12 @@ DEFAULT_EXTRACTS: dict[str, str] = {
 
 
 def history(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Scan the award history extract, keeping only ``columns`` when given."""
     return read_table(spark, tables_dir, "compensation_history", columns)
 
 
 def feedback(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Scan the feedback history extract, keeping only ``columns`` when given."""
     return read_table(spark, tables_dir, "feedback_history", columns)
 
 
@@ -60,59 +62,73 @@ def feedback(spark: SparkSession, tables_dir: str, columns: list[str] | None = N
 
 
 def reason_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award reasons with their published category and distinct award count."""
     return A.reason_categories(history(spark, tables_dir, ["sfdc_comp_typ_id", "comp_rsn_txt"]))
 
 
 def award_fulfilment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fulfilment state and status time of each award's latest version."""
     cols = ["sfdc_comp_typ_id", "comp_typ_ds", "comp_stt_cd", "tkdc_nb", "comp_lst_mdfd_ts"]
     return A.award_fulfilment_status(history(spark, tables_dir, cols))
 
 
 def compensation_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount, currency and miles of each distinct award version, normalised by type."""
     return A.compensation_amounts(history(spark, tables_dir))
 
 
 def compensation_type_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award types with their published type code and number of version rows."""
     return A.compensation_type_codes(history(spark, tables_dir, ["comp_typ_ds"]))
 
 
 def voucher_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voucher and transaction reference numbers per distinct award version keys."""
     return A.voucher_references(history(spark, tables_dir, ["sfdc_comp_typ_id", "comp_typ_ds", "uuid_txt", "chk_nb"]))
 
 
 def monthly_compensation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current awards per creation month, published type and currency, with totals."""
     return A.monthly_compensation_totals(history(spark, tables_dir))
 
 
 def compensation_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award counts and amounts over every reason x type x currency combination, subtotals included."""
     return A.compensation_cube(history(spark, tables_dir))
 
 
 def status_pivot_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current award statuses pivoted into counts per award type."""
     return A.status_pivot_by_type(history(spark, tables_dir))
 
 
 def top_reasons_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent award reasons per creation month."""
     return A.top_reasons_per_month(history(spark, tables_dir))
 
 
 def customer_compensation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case owner and currency: cases, awards and what was paid."""
     return A.customer_compensation_summary(history(spark, tables_dir))
 
 
 def award_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each award's status changes with the hours spent in the previous status."""
     return A.award_status_transitions(history(spark, tables_dir))
 
 
 def fulfilment_backlog(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Awards still requested or in progress more than 30 days before ``as_of``."""
     return A.fulfilment_backlog(history(spark, tables_dir), as_of)
 
 
 def approx_award_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 award amounts per type and currency."""
     return A.approx_award_amount_quantiles(history(spark, tables_dir))
 
 
 def approx_time_to_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and p90 hours from award creation to completion per type."""
     return A.approx_time_to_fulfil(history(spark, tables_dir))
 
 
@@ -120,32 +136,39 @@ def approx_time_to_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_complainants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with feedback on three or more cases within some 30-day window."""
     return FB.repeat_complainants(feedback(spark, tables_dir, ["pcid", "sfdc_case_id", "fdbk_crtd_ts"]))
 
 
 def customer_case_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's feedback cases grouped into episodes split by 14 quiet days."""
     return FB.customer_case_episodes(feedback(spark, tables_dir, ["pcid", "sfdc_case_id", "fdbk_crtd_ts"]))
 
 
 def flight_complaint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feedback, case and customer counts per flight number and flight date."""
     cols = ["flightnum", "flightorigindate", "sfdc_case_fdbk_id", "sfdc_case_id", "pcid"]
     return FB.flight_complaint_counts(feedback(spark, tables_dir, cols))
 
 
 def top_routes_by_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty airport pairs with the most feedback records."""
     cols = ["scheduledoriginairportcode", "scheduleddestinationairportcode", "sfdc_case_fdbk_id"]
     return FB.top_routes_by_feedback(feedback(spark, tables_dir, cols))
 
 
 def complaint_code_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Co-occurring complaint code pairs per feedback record, with per-code counts."""
     return FB.complaint_code_pairs(feedback(spark, tables_dir, ["sfdc_case_fdbk_id", "complaintcodes"]))
 
 
 def case_leg_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each case's distinct feedback legs in flight order as a route text."""
     return FB.case_leg_itineraries(feedback(spark, tables_dir, ["sfdc_case_id", *FB.LEG_COLUMNS]))
 
 
 def approx_monthly_complainants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct complaining customers per month."""
     return FB.approx_monthly_complainants(feedback(spark, tables_dir, ["pcid", "fdbk_crtd_ts"]))
 
 
@@ -181,11 +204,13 @@ def stage_history_extracts(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def configured_extract_query(spark: SparkSession, tables_dir: str, name: str = "compensation") -> DataFrame:
+    """Run a configured history extract by name (default: the award extract)."""
     register_history_views(spark, tables_dir)
     return configured_extract(spark, DEFAULT_EXTRACTS, name)
 
 
 def padded_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed-width award export: right-padded fields, one text record per version."""
     register_history_views(spark, tables_dir)
     return configured_extract(spark, DEFAULT_EXTRACTS, "padded")
 
@@ -197,11 +222,13 @@ def rollup_legs(spark: SparkSession, staged_feedback: DataFrame, target: str) ->
 
 
 def rollup_flight_legs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Roll feedback legs up per case into JSON text and overwrite the leg table."""
     staged = feedback(spark, tables_dir, FEEDBACK_EXTRACT_COLUMNS)
     return rollup_legs(spark, staged, target or sinks.work_dir(spark, "flight-legs"))
 
 
 def feedback_without_case_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feedback cases in history that never arrived in a case file."""
     from casework.plans.cases import objects
 
     known = objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseAgent"]).select(

@@ -17,10 +17,12 @@ CASE_FILE_GLOB = "case_documents.parquet"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case-file table's Parquet file as a stream source, one file per micro-batch."""
     return S.case_file_stream(spark, tables_dir, CASE_FILE_GLOB, files_per_batch=1)
 
 
 def incremental_case_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Award values of every landed file, ingested as a stream; returns the output table."""
     base = out_dir or sinks.work_dir(spark, "incremental-ingest")
     q = S.start_incremental_ingest(_stream(spark, tables_dir), f"{base}/values", f"{base}/quarantine", f"{base}/checkpoint")
     S.run_to_end(q)
@@ -28,18 +30,21 @@ def incremental_case_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def hourly_file_intake_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Files, invalid files and case objects per arrival hour, kept by a streaming aggregation."""
     base = out_dir or sinks.work_dir(spark, "hourly-intake")
     S.run_to_end(S.start_hourly_intake(_stream(spark, tables_dir), f"{base}/hours", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/hours")
 
 
 def streaming_resend_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Files passed by the streaming resend filter (first copy of each body)."""
     base = out_dir or sinks.work_dir(spark, "resend-filter")
     S.run_to_end(S.start_resend_filter(_stream(spark, tables_dir), f"{base}/first-copies", f"{base}/checkpoint"))
     return S.passed_files(spark, f"{base}/first-copies")
 
 
 def streaming_case_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The case state table maintained from the stream: latest version per case."""
     base = out_dir or sinks.work_dir(spark, "case-state-stream")
     S.run_to_end(S.start_case_state(_stream(spark, tables_dir), f"{base}/cases", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/cases").select("case_sfdc_case_id", "doc_seq", "version_ts", "case_stt_nm")

@@ -14,19 +14,23 @@ from casework.sources.tables import read_case_files, read_table
 
 
 def duplicate_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bodies received two or more times, with their first and last copy."""
     return V.duplicate_case_files(read_case_files(spark, tables_dir, ["doc_seq", "arrived_ts", "body"]))
 
 
 def late_case_files(spark: SparkSession, tables_dir: str, max_lag_seconds: int = V.DAY_SECONDS) -> DataFrame:
+    """Files that landed more than a day after the newest case update they carry."""
     return V.late_case_files(read_case_files(spark, tables_dir), max_lag_seconds)
 
 
 def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per case object with a case id: version time, status and award count."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseAgent", "caseStatusCode", "customerCaseCompensation"])
     return V.case_versions(objs)
 
 
 def out_of_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases whose newer version arrived before an older one."""
     return V.out_of_order_versions(_versions(spark, tables_dir))
 
 
@@ -67,18 +71,21 @@ def award_state_merge(spark: SparkSession, tables_dir: str, state_path: str | No
 
 
 def award_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Awards missing on one side or with different statuses in history and case files."""
     hist = read_table(spark, tables_dir, "compensation_history", ["sfdc_comp_typ_id", "comp_stt_cd", "comp_lst_mdfd_ts"])
     objs = objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseAgent", "customerCaseCompensation"])
     return V.award_reconciliation(hist, objs)
 
 
 def risk_flagged_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Awards whose recipient account carries a fraud, no-fly or excessive-compensation flag."""
     customer = ["customerAgent", "fraud", "noFly", "excessiveCompensation"]
     objs = objects(spark, tables_dir, customer, ["customerCaseAgent", "customerCaseCompensation"])
     return V.risk_flagged_recipients(objs)
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of customer and account ids linked by ownership and award recipients."""
     objs = objects(spark, tables_dir, ["persistentCustomerId", "customerAgent"], ["caseNum"])
     owners = objs.select(F.col("customer.persistentCustomerId").alias("pcid"), F.col("customer.customerAgent.recordId").alias("acct"))
     awards = read_table(spark, tables_dir, "compensation_history", ["pcid", "comp_typ_acct_nb"]).select(
@@ -97,10 +104,12 @@ def _validated(spark: SparkSession, df: DataFrame, name: str, quarantine_dir: st
 
 
 def locator_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Booking record locators normalised and validated; invalid rows quarantined."""
     bookings = read_table(spark, tables_dir, "booking_history")
     return _validated(spark, Q.locator_validation(bookings), "locators", quarantine_dir)
 
 
 def ticket_number_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Ticket numbers normalised and validated; invalid rows quarantined."""
     tickets = read_table(spark, tables_dir, "ticket_history")
     return _validated(spark, Q.ticket_number_validation(tickets), "ticket-numbers", quarantine_dir)
