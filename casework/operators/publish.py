@@ -25,10 +25,6 @@ def blank(name: str, value: str = "") -> Column:
     return F.lit(value).alias(name)
 
 
-def _apply(df: DataFrame, layout: list[Column]) -> DataFrame:
-    return df.select(*layout)
-
-
 # ----------------------------------------------------------- curated tables
 
 
@@ -109,9 +105,21 @@ def curated_compensation_layout() -> list[Column]:
     ]
 
 
+# Recipient-stage columns the curated compensation layout reads; the others are not carried.
+CURATED_COMPENSATION_SOURCES = [
+    c
+    for c in J.J3_COLUMNS
+    if c not in ("carriercode", "case_srt_ds_txt", "dot_dsbly_rsn_txt", "baggagedisabilityitemtext", "branchname", "branchcode")
+]
+
+
 def curated_compensation(j3: DataFrame) -> DataFrame:
-    """Curated compensation rows (111 columns) keyed by case id and award id."""
-    return _apply(j3.distinct(), curated_compensation_layout())
+    """Curated compensation rows (111 columns) keyed by case id and award id.
+
+    Rows are deduplicated on the columns the layout reads, before its copies
+    and constants are added, so the shuffle carries 69 columns, not 111.
+    """
+    return j3.select(*CURATED_COMPENSATION_SOURCES).distinct().select(*curated_compensation_layout())
 
 
 def _recipient_accounts(objs: DataFrame) -> DataFrame:

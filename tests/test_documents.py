@@ -154,3 +154,13 @@ def test_rollup_keeps_repeated_legs_and_omits_null_keys(spark):
                          '{"flightNum":"12","flightOriginDate":"2025-01-02","scheduledDestinationAirportCode":"BBB"},'
                          '{"flightNum":"12","flightOriginDate":"2025-01-02","scheduledDestinationAirportCode":"BBB"}]')
     assert got[None] == '[{"flightNum":"1"}]'
+
+
+def test_curated_compensation_has_no_duplicate_rows(spark):
+    from casework.operators import publish as P
+
+    members = [{"loyaltyMemberId": "M1", "carrierCode": "DL"}, {"loyaltyMemberId": "M1", "carrierCode": "KL"}]
+    doc = document("P1", "A1", "C1", awards=[award("W1", "A1", [value(3, "USD", None)])], members=members)
+    c1 = P.curated_compensation(J.recipient_stage(objs_of(spark, [doc])))
+    assert len(c1.columns) == 111
+    assert c1.count() == 1
