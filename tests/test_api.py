@@ -73,3 +73,11 @@ def test_apply_settings(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_command_line_runner_writes_result(spark, sf_small):
+    from casework.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/events"
+    assert main(["casework.plans.history:top_routes_by_feedback", "--tables", sf_small, "--out", out, "--format", "orc"]) == 0
+    assert spark.read.orc(out).count() == 20
