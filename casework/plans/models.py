@@ -55,7 +55,7 @@ def award_outcomes(history: DataFrame) -> DataFrame:
         none_label(trim_upper("curr_cd_txt")).alias("currency"),
         F.log1p(F.coalesce(F.col("comp_amt").cast("double"), F.lit(0.0))).alias("log_amount"),
         F.log1p(F.coalesce(F.col("sm_val_nb").cast("double"), F.lit(0.0))).alias("log_miles"),
-        trim_upper("comp_stt_cd").isin("FAILED", "VOID").cast("double").alias("label"),
+        F.coalesce(trim_upper("comp_stt_cd").isin("FAILED", "VOID"), F.lit(False)).cast("double").alias("label"),
     )
 
 
