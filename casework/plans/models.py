@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions import rules as R
-from casework.functions.text import none_label, trim_upper
+from casework.functions.text import none_label, parse_utc, trim_upper
 from casework.operators.latest import latest_by
 from casework.plans.cases import objects
 from casework.sources.tables import read_table
@@ -90,7 +90,7 @@ def case_texts(objs: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", F.col("customer_case.caseComplaintDesc"), F.col("customer_case.subjectDesc"))
     rows = objs.select(
         F.col("customer_case.customerCaseAgent.recordId").alias("case_id"),
-        F.col("customer_case.customerCaseAgent.recordLastUpdatedUtcTs").alias("updated"),
+        parse_utc(F.col("customer_case.customerCaseAgent.recordLastUpdatedUtcTs")).alias("updated"),
         "doc_seq",
         text.alias("text"),
     ).where(F.col("case_id").isNotNull() & (F.length("text") > 0))
