@@ -22,11 +22,16 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster it must be set (``spark.checkpoint.dir``); only a local
     session without one gets a fresh folder of its own.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server owns the checkpoint folder
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster") from None
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
     elif sc.master.startswith("local"):

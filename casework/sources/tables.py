@@ -36,8 +36,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large table already arrives in many splits and is left untouched, so no
     shuffle of raw text is added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_case_files(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
