@@ -289,9 +289,25 @@ def award_value_columns() -> list[Column]:
     return cols
 
 
-def compensation_values(objs: DataFrame) -> DataFrame:
-    """One row per award value (25 columns): case keys, award columns, cust_nm, comp_stt_cd."""
-    return award_values(objs).select("case_sfdc_case_id", "case_nb", *award_value_columns()).distinct()
+def compensation_values(objs: DataFrame, pairing: str = "paired") -> DataFrame:
+    """One row per award value (25 columns): case keys, award columns, cust_nm, comp_stt_cd.
+
+    ``pairing="product"`` instead unnests amounts, currencies and miles
+    independently, every combination becoming a row, as the original load did.
+    """
+    if pairing == "paired":
+        return award_values(objs).select("case_sfdc_case_id", "case_nb", *award_value_columns()).distinct()
+    if pairing != "product":
+        raise ValueError(f"pairing must be 'paired' or 'product', not {pairing!r}")
+    a = awards(objs).select(
+        "*",
+        F.explode(F.col("a.compensationValue.compensationAmt.currencyAmt")).alias("p_amt"),
+    ).select("*", F.explode(F.col("a.compensationValue.compensationAmt.currencyCode")).alias("p_cur"))
+    a = a.select("*", F.explode(F.col("a.compensationValue.compensationMilesCnt")).alias("p_mil"))
+    picked = {"comp_amt": "p_amt", "curr_cd_txt": "p_cur", "sm_val_nb": "p_mil"}
+    cols = [F.col(picked[c]).alias(c) if c in picked else col for c, col in zip(AWARD_COLUMNS, award_value_columns())]
+    cols += award_value_columns()[len(AWARD_COLUMNS):]
+    return a.select("case_sfdc_case_id", "case_nb", *cols).distinct()
 
 
 def compensation_values_paired(objs: DataFrame) -> DataFrame:

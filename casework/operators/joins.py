@@ -87,15 +87,15 @@ def with_leg_payloads(j5: DataFrame, legs: DataFrame) -> DataFrame:
     return j.select(*WIDE_COLUMNS)
 
 
-def recipient_stage(objs: DataFrame) -> DataFrame:
-    """J3: cases, award values and recipients, from case objects."""
-    j2 = case_compensation(E.cases(objs, deduplicate=False), E.compensation_values(objs))
+def recipient_stage(objs: DataFrame, pairing: str = "paired") -> DataFrame:
+    """Cases, award values and recipients, from case objects (75 columns)."""
+    j2 = case_compensation(E.cases(objs, deduplicate=False), E.compensation_values(objs, pairing))
     return with_recipient(j2, E.recipient_customers(objs))
 
 
-def wide_cases(objs: DataFrame) -> DataFrame:
-    """The 88-column wide case view from case objects."""
-    j3 = recipient_stage(objs)
+def wide_cases(objs: DataFrame, pairing: str = "paired") -> DataFrame:
+    """The 88-column wide case view from case objects; ``pairing`` as in :func:`compensation_values`."""
+    j3 = recipient_stage(objs, pairing)
     j4 = with_bookings(j3, E.case_bookings(objs))
     j5 = with_tickets(j4, E.case_tickets(objs))
     return with_leg_payloads(j5, E.leg_payloads(objs))

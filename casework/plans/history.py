@@ -181,11 +181,11 @@ def register_history_views(spark: SparkSession, tables_dir: str) -> None:
         spark.read.parquet(table_path(tables_dir, name)).createOrReplaceTempView(name)
 
 
-def configured_extract(spark: SparkSession, extracts: dict[str, str], name: str) -> DataFrame:
-    """Run the extract SQL configured under ``name``."""
+def configured_extract(spark: SparkSession, extracts: dict[str, str], name: str, args: dict | None = None) -> DataFrame:
+    """Run the extract SQL configured under ``name``, binding named parameters from ``args``."""
     if name not in extracts:
         raise KeyError(f"no extract configured under {name!r}")
-    return spark.sql(extracts[name])
+    return spark.sql(extracts[name], args=args) if args else spark.sql(extracts[name])
 
 
 def stage_history(spark: SparkSession, extracts: dict[str, str], destinations: dict[str, str]) -> None:
@@ -221,6 +221,13 @@ def rollup_legs(spark: SparkSession, staged_feedback: DataFrame, target: str) ->
     return spark.read.orc(target)
 
 
+def rollup_flight_legs_from_table(spark: SparkSession, source_table: str, target: str) -> DataFrame:
+    """Roll up the legs of a staged feedback catalog table and overwrite the leg table at ``target``."""
+    from casework.sources.tables import scan_table
+
+    return rollup_legs(spark, scan_table(spark, source_table, FEEDBACK_EXTRACT_COLUMNS), target)
+
+
 def rollup_flight_legs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Roll feedback legs up per case into JSON text and overwrite the leg table."""
     staged = feedback(spark, tables_dir, FEEDBACK_EXTRACT_COLUMNS)

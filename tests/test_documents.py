@@ -164,3 +164,12 @@ def test_curated_compensation_has_no_duplicate_rows(spark):
     c1 = P.curated_compensation(J.recipient_stage(objs_of(spark, [doc])))
     assert len(c1.columns) == 111
     assert c1.count() == 1
+
+
+def test_product_pairing_in_the_wide_view(spark):
+    doc = document("P1", "A1", "C1", awards=[award("W1", "A1", [value(10, "USD", 100), value(20, "EUR", 200)])])
+    objs = objs_of(spark, [doc])
+    assert J.wide_cases(objs).count() == 2
+    product = J.wide_cases(objs, pairing="product")
+    assert product.count() == 8
+    assert product.select("comp_amt", "curr_cd_txt", "sm_val_nb").distinct().count() == 8

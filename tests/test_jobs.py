@@ -96,3 +96,11 @@ def test_recommended_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_configured_extract_binds_parameters(spark, sf_small):
+    history.register_history_views(spark, sf_small)
+    extracts = {"one_award": "SELECT * FROM compensation_history WHERE sfdc_comp_typ_id = :award"}
+    some = spark.read.parquet(f"{sf_small}/compensation_history.parquet").select("sfdc_comp_typ_id").first()[0]
+    got = history.configured_extract(spark, extracts, "one_award", {"award": some})
+    assert got.count() >= 1 and {r[0] for r in got.select("sfdc_comp_typ_id").collect()} == {some}
