@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: entities, joins, rules applied to tables, analytics and state logic."""
