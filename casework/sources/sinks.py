@@ -137,6 +137,8 @@ def merge_by_key(
     if current is None:
         merged_in = upd
     else:
+        # The updates feed three branches below; materialise them once instead of recomputing.
+        upd = upd.checkpoint(eager=True)
         touched = upd.select("key_bucket").distinct()
         old = current.join(touched, "key_bucket", "left_semi").select(*upd.columns)
         if combine is None:
