@@ -59,7 +59,7 @@ def award_outcomes(history: DataFrame) -> DataFrame:
     )
 
 
-def award_failure_pipeline() -> Pipeline:
+def award_failure_estimator() -> Pipeline:
     cats = ["award_type", "reason", "currency"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep")
@@ -72,7 +72,7 @@ def award_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out awards with the predicted probability that they end Failed or Void."""
     data = award_outcomes(read_table(spark, tables_dir, "compensation_history"))
     train, test = data.where(~held_out("sfdc_comp_typ_id")), data.where(held_out("sfdc_comp_typ_id"))
-    model = award_failure_pipeline().fit(train)
+    model = award_failure_estimator().fit(train)
     scored = model.transform(test)
     return scored.select(
         "sfdc_comp_typ_id",
@@ -104,7 +104,7 @@ def case_categories(history: DataFrame) -> DataFrame:
     return first.withColumnRenamed("sfdc_case_id", "case_id")
 
 
-def text_reason_pipeline() -> Pipeline:
+def text_reason_estimator() -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
@@ -122,7 +122,7 @@ def complaint_text_reason_model(spark: SparkSession, tables_dir: str) -> DataFra
     objs = objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseAgent", "caseComplaintDesc", "subjectDesc"])
     data = case_texts(objs).join(case_categories(read_table(spark, tables_dir, "compensation_history")), "case_id")
     train, test = data.where(~held_out("case_id")), data.where(held_out("case_id"))
-    model = text_reason_pipeline().fit(train)
+    model = text_reason_estimator().fit(train)
     labels = model.stages[0].labels
     scored = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels).transform(model.transform(test))
     return scored.select(

@@ -28,7 +28,7 @@ def test_award_failure_model_learns_planted_signal(spark):
     )
     data = models.award_outcomes(history)
     train, test = data.where(~models.held_out("sfdc_comp_typ_id")), data.where(models.held_out("sfdc_comp_typ_id"))
-    scored = models.award_failure_pipeline().fit(train).transform(test)
+    scored = models.award_failure_estimator().fit(train).transform(test)
     acc = scored.select(F.avg((F.col("label") == F.col("prediction")).cast("double"))).collect()[0][0]
     assert test.count() > 100
     assert acc > 0.85
@@ -45,7 +45,7 @@ def test_text_reason_model_learns_planted_words(spark):
         rows.append((f"C{i}", text, cat))
     data = spark.createDataFrame(rows, "case_id string, text string, category string")
     train, test = data.where(~models.held_out("case_id")), data.where(models.held_out("case_id"))
-    model = models.text_reason_pipeline().fit(train)
+    model = models.text_reason_estimator().fit(train)
     scored = model.transform(test)
     labels = model.stages[0].labels
     pred = scored.select("category", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1).alias("p"))
