@@ -1,4 +1,4 @@
-"""Model pipelines learn a planted signal and score held-out rows (training rows made up for the tests)."""
+"""Model estimators learn a planted signal and score held-out rows (training rows made up for the tests)."""
 
 import datetime as dt
 import decimal
