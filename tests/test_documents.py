@@ -173,3 +173,12 @@ def test_product_pairing_in_the_wide_view(spark):
     product = J.wide_cases(objs, pairing="product")
     assert product.count() == 8
     assert product.select("comp_amt", "curr_cd_txt", "sm_val_nb").distinct().count() == 8
+
+
+def test_case_without_award_keeps_owner_and_null_recipient(spark):
+    with_award = document("P1", "A1", "C1", awards=[award("W1", "A1", [value(5, "USD", None)])])
+    without = document("P2", "A2", "C2")
+    rows = {r["case_sfdc_case_id"]: r for r in J.recipient_stage(objs_of(spark, [with_award, without])).collect()}
+    assert set(rows) == {"C1", "C2"}
+    assert rows["C2"]["pcid"] == "P2" and rows["C2"]["sfdc_acct_id"] is None and rows["C2"]["frst_nm"] is None
+    assert rows["C1"]["sfdc_acct_id"] == "A1" and rows["C1"]["frst_nm"] == "FP1"
