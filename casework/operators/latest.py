@@ -3,9 +3,10 @@
 ``max(struct(order..., values...))`` per key is an aggregate with a map-side
 partial step, so a key with many rows is reduced on every task before the
 shuffle; a ``row_number()`` window would instead sort every row of the key in
-one task.  (Spark runs it sort-based, since the buffer is a struct; it spills
-rather than fails when a task's groups do not fit in memory.)  Struct comparison is field by field with NULL lowest and
-strings by code point, which is exactly the tie-breaking the queries state.
+one task.  Spark runs it sort-based, since the buffer is a struct; it spills
+rather than fails when a task's groups do not fit in memory.  Struct
+comparison is field by field with NULL lowest and strings by code point,
+which is exactly the tie-breaking the queries state.
 """
 
 from __future__ import annotations
