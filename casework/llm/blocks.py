@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,18 @@ def any_block(count: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
 
 
+def in_order(docs: DataFrame, count: int, column: str) -> DataFrame:
+    """Add a block to each row so that a smaller value never lies in a later block; nulls come last.
+
+    Equal values share a block.  Only the blocks' bounds pass through the driver.
+    """
+    docs = docs.withColumn("order", F.col(column).cast("double"))
+    cuts = docs.agg(F.percentile_approx("order", [k / count for k in range(1, count)] or [0.5], 20 * count)).first()[0]
+    bounds = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    dealt = Bucketizer(splits=bounds, inputCol="order", outputCol="bucket", handleInvalid="keep").transform(docs)
+    return dealt.withColumn("block", F.col("bucket").cast("int")).drop("order", "bucket")
+
+
 class Ranges:
     """2**bits ranges of the 64-bit key space; keys are kept to ``width`` bytes beyond their range.
 
@@ -68,13 +81,13 @@ class Ranges:
         return rest.view("<u8").ravel().astype(np.uint64)
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """Small integers, compressed."""
-    return zstandard.ZstdCompressor(1).compress(values.astype("<u4").tobytes())
+def squeeze(values: np.ndarray, kind: str = "<u4") -> bytes:
+    """Integers, most of them small, compressed."""
+    return zstandard.ZstdCompressor(1).compress(values.astype(kind).tobytes())
 
 
-def unsqueeze(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), "<u4")
+def unsqueeze(packed: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), kind)
 
 
 ASKED = "part int, block int, keys binary, counts binary"
@@ -103,8 +116,11 @@ def total(group: np.ndarray, counts: np.ndarray, blocks: np.ndarray) -> np.ndarr
     return np.bincount(group, counts)[group]
 
 
-def answers(asked: DataFrame, ranges: Ranges, resolve: Resolve) -> DataFrame:
-    """Answer all blocks: ``resolve`` gets the group of equal keys, the count and the block of each asked key."""
+def answers(asked: DataFrame, ranges: Ranges, resolve: Resolve, kind: str = "<u4") -> DataFrame:
+    """Answer all blocks: ``resolve`` gets the group of equal keys, the count and the block of each asked key.
+
+    ``kind`` is the number type of the answers.
+    """
 
     def of_range(table: pa.Table) -> pa.Table:
         keys = [ranges.unpack(x) for x in table["keys"].to_pylist()]
@@ -116,19 +132,19 @@ def answers(asked: DataFrame, ranges: Ranges, resolve: Resolve) -> DataFrame:
             {
                 "block": table["block"],
                 "part": table["part"],
-                "counts": pa.array([squeeze(x) for x in np.split(found, np.cumsum(sizes)[:-1])], pa.binary()),
+                "counts": pa.array([squeeze(x, kind) for x in np.split(found, np.cumsum(sizes)[:-1])], pa.binary()),
             }
         )
 
     return asked.groupBy("part").applyInArrow(of_range, ANSWERED)
 
 
-def answer(table: pa.Table) -> np.ndarray:
+def answer(table: pa.Table, kind: str = "<u4") -> np.ndarray:
     """A block's answers, in the order of its sorted keys."""
     if not table.num_rows:
-        return np.zeros(0, np.uint32)
+        return np.zeros(0, kind)
     parts = sorted(zip(table["part"].to_pylist(), table["counts"].to_pylist(), strict=True))
-    return np.concatenate([unsqueeze(x) for _, x in parts])
+    return np.concatenate([unsqueeze(x, kind) for _, x in parts])
 
 
 def slices(table: pa.Table | pa.RecordBatch, text: str, most: int = BLOCK_BYTES) -> Iterator[pa.Table]:
