@@ -17,6 +17,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Letters and digits, lower-cased, and all bytes beyond ASCII; other signs become spaces.
+_PLAIN = np.array([_LOWER[c] if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Longer words are hashed one by one; shorter ones a byte position at a time.
 _LONG = 48
@@ -49,7 +51,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def _buffers(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes and offsets; a null is an empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks() if texts.num_chunks != 1 else texts.chunk(0)
@@ -82,11 +84,15 @@ def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(keys)
 
 
-def find_words(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words:
-    """The words of each text; with ``lower``, the letters A to Z are lower-cased first."""
-    data, offsets = _buffers(texts)
-    if lower:
-        data = _LOWER[data]
+def find_words(texts: pa.ChunkedArray | pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """The words of each text.
+
+    With ``lower``, the letters A to Z are lower-cased first; with ``plain``, ASCII punctuation
+    separates words as well.
+    """
+    data, offsets = text_bytes(texts)
+    if lower or plain:
+        data = (_PLAIN if plain else _LOWER)[data]
     inside = ~_SPACE[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
