@@ -122,6 +122,18 @@ def find_secrets(located: DataFrame, ratios: np.ndarray) -> DataFrame:
     return located.drop("free", "run", "run_found", *(f"{name}_found" for name in PATTERNS))
 
 
+def redact(found: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """Put ``mark`` in place of each span of :func:`find_secrets`; overlapping spans share one."""
+    pieces = F.expr(
+        f"""aggregate(secrets, named_struct('done', 0, 'out', ''),
+            (a, s) -> named_struct(
+                'done', greatest(a.done, s.end),
+                'out', concat(a.out, if(s.start >= a.done, concat(substring({text}, a.done + 1, s.start - a.done), '{mark}'), ''))),
+            a -> concat(a.out, substring({text}, a.done + 1)))"""
+    )
+    return found.withColumn(text, F.when(F.size("secrets") > 0, pieces).otherwise(F.col(text)))
+
+
 def spans_text(spans: Column) -> Column:
     """Spans as kind:start:end, comma-joined."""
     names = F.array(*map(F.lit, [*PATTERNS, "random"]))
