@@ -10,18 +10,18 @@ How many documents have a shingle is looked up block by block (see
 :mod:`casework.llm.blocks`).  That already settles most documents: one with too
 many shingles of its own has no near copy.
 
-Documents with equal sets are compared as one.  Large groups of near copies
-aren't compared pair by pair either: first each document is compared with one
-document per shared shingle, and after that only documents that are still in
-different groups are.
+Documents with equal sets are compared as one.  The others meet in groups: the
+first document that has a shingle gathers all that have it among their firsts.
+A large group is cut into chunks, every two of which meet in a task of their
+own.  There, all pairs are checked at once by matrix products, and what leaves
+the task are not the pairs but which documents belong together.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,9 @@ from casework.sources.sinks import work_dir
 from casework.sources.tables import read_table
 
 ORDERS = 3
+#: Documents per chunk of a large group, and shingles that are compared at once.
+CHUNK = 256
+_COLUMNS = 4096
 
 SIGNATURE = "id long, n long, sum_a long, sum_b long, firsts array<array<long>>, shingles array<long>"
 
@@ -103,14 +106,44 @@ def _signatures(docs: DataFrame, percent: int, size: int) -> DataFrame:
     return dealt.cogroup(counted.groupBy("block")).applyInArrow(signatures, SIGNATURE)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that are near copies; a pair is compared only if its firsts meet in every order."""
-    sides = [sets.select(*(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "firsts", "shingles"))) for side in "ab"]
-    both = pairs.join(sides[0], F.col("a") == F.col("a_id")).join(sides[1], F.col("b") == F.col("b_id"))
+def _common(lists: pa.Array) -> np.ndarray:
+    """How many values each two lists have in common."""
+    row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)[1:]
+    often = times > 1
+    kept = often[column]
+    row, column = row[kept], (np.cumsum(often) - 1)[column[kept]]
+    common = np.zeros((len(lists), len(lists)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(often.sum()), _COLUMNS):
+        a, b = np.searchsorted(column, (start, start + _COLUMNS))
+        has = np.zeros((len(lists), _COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def _link(table: pa.Table, percent: int) -> pa.Table:
+    """The near copies in a table of documents: each with the first one that links lead to."""
+    table = table.combine_chunks().sort_by("id")
+    n = table["n"].to_numpy()
+    paired = 100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n)
+    np.fill_diagonal(paired, False)
     for k in range(ORDERS):
-        both = both.where(F.arrays_overlap(F.col("a_firsts")[k], F.col("b_firsts")[k]))
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return both.where(100 * common >= percent * (F.col("a_n") + F.col("b_n") - common)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        paired &= _common(pc.list_element(table["firsts"].combine_chunks(), k)) > 0
+    likely = np.flatnonzero(paired.any(axis=1))
+    table, n, paired = table.take(pa.array(likely)), n[likely], paired[np.ix_(likely, likely)]
+    if len(n):
+        common = _common(table["shingles"].combine_chunks())
+        paired &= 100 * common >= percent * (np.add.outer(n, n) - common)
+    first, before = np.arange(len(n)), None
+    while before is None or (first != before).any():
+        before, first = first, np.minimum(first, np.where(paired, first, len(n)).min(axis=1, initial=len(n)))
+        first = first[first]
+    linked = pa.array(np.flatnonzero(first < np.arange(len(n))))
+    ids = table["id"]
+    return pa.table({"src": ids.take(pa.array(first)).take(linked), "dst": ids.take(linked)})
 
 
 def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -136,22 +169,17 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_column: st
     members = likely.select("id", *equal).join(nodes, equal).select("id", "node").distinct().checkpoint()
     sets = found.join(members.where("id = node").select("id"), "id", "left_semi")
 
-    # Two near copies differ in size by one band at most.
-    band = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100))
-    firsts = sets.select("id", "n", band.alias("band"), F.explode(F.col("firsts")[0]).alias("shingle")).checkpoint()
-    hubs = firsts.groupBy("shingle", "band").agg(F.min("id").alias("a"))
-    near = firsts.join(hubs, ["shingle", "band"]).where("a < id").select("a", F.col("id").alias("b")).distinct()
-    links = _links(near, sets, percent).checkpoint()
-
-    groups = connected_components(links).select(F.col("node").alias("id"), "cluster_id")
-    grouped = firsts.join(groups, "id", "left").withColumn("group", F.coalesce("cluster_id", "id"))
-    open_shingles = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = grouped.join(open_shingles, "shingle", "left_semi").select("shingle", "id", "n", "group")
-    one, two = rest.toDF("shingle", "a", "a_n", "a_group"), rest.toDF("shingle", "b", "b_n", "b_group")
-    apart = F.expr(f"a_group < b_group and 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
-    missed = _links(one.join(two, "shingle").where(apart).select("a", "b").distinct(), sets, percent)
-
-    components = connected_components(links.unionByName(missed)).select("node", "cluster_id")
+    firsts = sets.select("id", F.explode(F.col("firsts")[0]).alias("shingle"))
+    hubs = firsts.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    groups = firsts.join(hubs, "shingle").select("hub", "id").distinct().checkpoint()
+    chunks = groups.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
+    own = groups.join(chunks, "hub").withColumn("own", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
+    met = own.select("hub", "id", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+    meeting = ["hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    tasks = met.select(*meeting, "id").join(sets.select("id", "n", "firsts", "shingles"), "id").groupBy("hub", "low", "high")
+    links = tasks.applyInArrow(lambda table: _link(table, percent), "src long, dst long").distinct()
+
+    components = connected_components(links.checkpoint()).select("node", "cluster_id")
     placed = members.join(components, "node", "left").select("id", F.coalesce("cluster_id", "node").alias("component_id"))
     return found.select("id", F.col("n").alias("n_shingles")).join(placed, "id", "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
