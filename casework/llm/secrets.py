@@ -29,6 +29,8 @@ RUN = r"[A-Za-z0-9+/_=-]{20,}"
 #: Least mean log-likelihood ratio per character of a run that counts as random.
 THRESHOLD = 0.5
 
+#: How often a character must have been seen before what follows it weighs as much as single characters do.
+_TRUST = 20.0
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -74,11 +76,14 @@ def learn_randomness(samples: DataFrame) -> np.ndarray:
     """
     width = len(_SYMBOLS) + 1
     steps = samples.where(F.length("value") > 1).select("secret", F.explode(_steps(F.col("value"))).alias("step"))
-    counts = np.full((2, width * width), 0.5)
+    counts = np.zeros((2, width * width))
     for row in steps.groupBy("secret", "step").count().collect():
-        counts[int(row["secret"]), row["step"]] += row["count"]
-    share = counts.reshape(2, width, width)
-    share = np.log(share / share.sum(axis=2, keepdims=True))
+        counts[int(row["secret"]), row["step"]] = row["count"]
+    counts = counts.reshape(2, width, width)
+    # What rarely follows a character is judged by how common it is at all.
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    single /= single.sum(axis=2, keepdims=True)
+    share = np.log((counts + _TRUST * single) / (counts.sum(axis=2, keepdims=True) + _TRUST))
     return (share[1] - share[0]).ravel()
 
 
