@@ -110,8 +110,9 @@ def whole_number(text: Column | str) -> Column:
 
 
 def unit_value(quantity: Column | str, price: int) -> Column:
-    """price x quantity, a missing quantity counting as 0."""
-    return (F.lit(price) * F.coalesce(whole_number(quantity), F.lit(0))).cast(AMOUNT_TYPE)
+    """price x quantity; a missing quantity, or one whose value no amount can hold, counts as 0."""
+    value = F.try_multiply(F.lit(price), whole_number(quantity)).try_cast(AMOUNT_TYPE)
+    return F.coalesce(value, F.lit(0).cast(AMOUNT_TYPE))
 
 
 def compensation_amount(

@@ -12,7 +12,7 @@ def locator_validation(bookings: DataFrame) -> DataFrame:
     """Record locators: trimmed, upper-cased and valid when exactly six of A-Z and 0-9."""
     rows = bookings.distinct()
     clean = trim_upper("pnr_rec_locr_id")
-    valid = F.coalesce(clean.rlike(r"^[A-Z0-9]{6}$"), F.lit(False))
+    valid = F.coalesce(clean.rlike(r"\A[A-Z0-9]{6}\z"), F.lit(False))
     return rows.select(
         "sfdc_pnr_id",
         "sfdc_case_id",
@@ -26,7 +26,7 @@ def ticket_number_validation(tickets: DataFrame) -> DataFrame:
     """Ticket numbers: spaces and hyphens removed, valid when exactly 13 ASCII digits."""
     rows = tickets.distinct()
     clean = F.regexp_replace("tkt_doc_nb", r"[ -]", "")
-    valid = F.coalesce(clean.rlike(r"^[0-9]{13}$"), F.lit(False))
+    valid = F.coalesce(clean.rlike(r"\A[0-9]{13}\z"), F.lit(False))
     return rows.select(
         "sfdc_tkt_id",
         "sfdc_case_id",

@@ -29,8 +29,9 @@ def current_cases(objs: DataFrame) -> DataFrame:
 def case_resolution_times(objs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per case type: closed and open cases and approximate median and 90th percentile hours to close."""
     cur = current_cases(objs)
-    closed = F.col("created").isNotNull() & F.col("closed").isNotNull() & (F.col("closed") >= F.col("created"))
-    hours = F.when(closed, hours_between("closed", "created"))
+    closed = F.col("closed").isNotNull()
+    # A case closed before it was created, or without a creation time, is closed but has no duration.
+    hours = F.when(F.col("closed") >= F.col("created"), hours_between("closed", "created"))
     q = F.percentile_approx(hours, [0.5, 0.9], accuracy)
     out = cur.groupBy(none_label("case_typ_nm").alias("case_typ_nm")).agg(
         F.count(F.when(closed, 1)).alias("closed_cases"),

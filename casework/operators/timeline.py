@@ -6,8 +6,8 @@ so both operators here partition by (customer, time bucket) instead:
 
 * :func:`max_in_window` counts events in ``[t, t + W]``.  With buckets of
   width ``W`` such a window only reaches the next bucket, so each row is
-  copied once into the previous bucket as a look-ahead row.  Work per task is
-  at most two buckets of one customer.
+  copied once into the previous bucket as a look-ahead row.  The count is the
+  difference of two running counts, so work grows in proportion to the rows.
 * :func:`episodes` splits a customer's ordered events where the gap exceeds a
   threshold.  Gaps inside a bucket come from a bucket-local window; the gap
   before a bucket's first event comes from a per-(customer, bucket) summary
@@ -66,14 +66,20 @@ def max_in_window(events: DataFrame, key: str, ts: str, window_days: int) -> Dat
     max) and total (events of the key).
     """
     width = window_days * _MICROS_PER_DAY
-    ev = events.select(key, ts, F.unix_micros(ts).alias("t_us")).select("*", _bucket(F.col("t_us"), width).alias("b"))
-    own = ev.select(key, ts, "t_us", "b", F.lit(True).alias("own"))
-    ahead = ev.select(key, ts, "t_us", (F.col("b") - 1).alias("b"), F.lit(False).alias("own"))
-    both = own.unionByName(ahead)
-    w = Window.partitionBy(key, "b").orderBy("t_us").rangeBetween(0, width)
-    counted = both.select("*", F.count(F.lit(1)).over(w).alias("n")).where("own")
+    times = events.select(key, ts, F.unix_micros(ts).alias("t_us")).groupBy(key, ts, "t_us").agg(F.count(F.lit(1)).alias("c"))
+    ev = times.select("*", _bucket(F.col("t_us"), width).alias("b"))
+    # Events up to t + width, less those before t: two readings of one running count, at t and at the
+    # end of its window.
+    at_start = ev.select(key, "b", ts, "t_us", F.col("t_us").alias("read_us"), F.lit(0).alias("end"), "c")
+    ahead = ev.select(key, (F.col("b") - 1).alias("b"), F.lit(None).cast("timestamp").alias(ts), F.lit(None).cast("long").alias("t_us"), F.col("t_us").alias("read_us"), F.lit(0).alias("end"), "c")
+    at_end = ev.select(key, "b", ts, "t_us", (F.col("t_us") + width).alias("read_us"), F.lit(1).alias("end"), F.lit(0).cast("long").alias("c"))
+    w = Window.partitionBy(key, "b").orderBy("read_us", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = at_start.unionByName(ahead).unionByName(at_end).withColumn("seen", F.sum("c").over(w)).where("t_us is not null")
+    counted = running.groupBy(key, ts, "t_us").agg(
+        (F.max(F.when(F.col("end") == 1, F.col("seen"))) - F.max(F.when(F.col("end") == 0, F.col("seen") - F.col("c")))).alias("n"), F.sum("c").alias("c")
+    )
     best = F.max(F.struct(F.col("n"), (-F.col("t_us")).alias("neg_t"), F.col(ts).alias("start")))
-    per_key = counted.groupBy(key).agg(best.alias("m"), F.count(F.lit(1)).alias("total"))
+    per_key = counted.groupBy(key).agg(best.alias("m"), F.sum("c").alias("total"))
     return per_key.select(
         key,
         F.col("m.n").cast("bigint").alias("max_count"),

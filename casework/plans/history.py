@@ -26,28 +26,6 @@ FEEDBACK_EXTRACT_COLUMNS = [
     "scheduleddestinationairportcode",
 ]
 
-# Extract SQL by name, over views named like the history tables.
-DEFAULT_EXTRACTS: dict[str, str] = {
-    "compensation": "SELECT * FROM compensation_history",
-    "feedback": f"SELECT {', '.join(FEEDBACK_EXTRACT_COLUMNS)} FROM feedback_history",
-    "booking": "SELECT * FROM booking_history",
-    "ticket": "SELECT * FROM ticket_history",
-    # Fixed-width award export: each field right-padded to its width, one text line per award version.
-    "padded": (
-        "SELECT concat("
-        "rpad(coalesce(sfdc_comp_typ_id, ''), 18, ' '), "
-        "rpad(coalesce(sfdc_case_id, ''), 18, ' '), "
-        "rpad(coalesce(pcid, ''), 12, ' '), "
-        "rpad(coalesce(comp_typ_ds, ''), 24, ' '), "
-        "rpad(coalesce(comp_stt_cd, ''), 12, ' '), "
-        "lpad(coalesce(cast(comp_amt AS STRING), ''), 14, ' '), "
-        "rpad(coalesce(curr_cd_txt, ''), 3, ' '), "
-        "rpad(coalesce(date_format(to_utc_timestamp(comp_lst_mdfd_ts, current_timezone()), \"yyyy-MM-dd'T'HH:mm:ss\"), ''), 19, ' ')"
-        ") AS record FROM compensation_history"
-    ),
-}
-
-
 def history(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Scan the award history extract, keeping only ``columns`` when given."""
     return read_table(spark, tables_dir, "compensation_history", columns)
@@ -194,25 +172,37 @@ def stage_history(spark: SparkSession, extracts: dict[str, str], destinations: d
         sinks.write_orc(configured_extract(spark, extracts, name), path)
 
 
-def stage_history_extracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage the award, feedback, booking and ticket extracts; return the staged feedback extract."""
+def extract_settings(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """The settings of the history extracts by name; of a name set several times, the last one counts."""
+    rows = read_table(spark, tables_dir, "extract_settings").groupBy("setting_name").agg(F.max_by("setting_value", "setting_seq").alias("value"))
+    return {row["setting_name"]: row["value"] for row in rows.toLocalIterator()}
+
+
+def stage_history_extracts(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings: dict[str, str] | None = None
+) -> DataFrame:
+    """Stage every configured extract under ``out_dir``; return the staged feedback extract.
+
+    ``settings`` holds the SQL texts (``query1``, ``query2``, ...) and each one's folder (``path1``, ...);
+    by default they come from the table ``extract_settings``.  The second extract is the feedback.
+    """
     register_history_views(spark, tables_dir)
+    settings = settings or extract_settings(spark, tables_dir)
     base = out_dir or sinks.work_dir(spark, "history-stage")
-    destinations = {name: f"{base}/{name}" for name in ["compensation", "feedback", "booking", "ticket"]}
-    stage_history(spark, DEFAULT_EXTRACTS, destinations)
-    return spark.read.orc(destinations["feedback"])
+    destinations = {name: f"{base}/{settings[name.replace('query', 'path')]}" for name in settings if name.startswith("query")}
+    stage_history(spark, settings, destinations)
+    return spark.read.orc(destinations["query2"])
 
 
-def configured_extract_query(spark: SparkSession, tables_dir: str, name: str = "compensation") -> DataFrame:
-    """Run a configured history extract by name (default: the award extract)."""
+def configured_extract_query(spark: SparkSession, tables_dir: str, name: str = "query6") -> DataFrame:
+    """Run a history extract by its name in the settings (default: awards of one status with their bookings)."""
     register_history_views(spark, tables_dir)
-    return configured_extract(spark, DEFAULT_EXTRACTS, name)
+    return configured_extract(spark, extract_settings(spark, tables_dir), name)
 
 
 def padded_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fixed-width award export: right-padded fields, one text record per version."""
-    register_history_views(spark, tables_dir)
-    return configured_extract(spark, DEFAULT_EXTRACTS, "padded")
+    """The fifth configured extract: awards as padded text records."""
+    return configured_extract_query(spark, tables_dir, "query5")
 
 
 def rollup_legs(spark: SparkSession, staged_feedback: DataFrame, target: str) -> DataFrame:

@@ -94,6 +94,6 @@ def ingest_case_documents(spark: SparkSession, tables_dir: str, out_dir: str | N
     targets = IngestTargets.under(out_dir or sinks.work_dir(spark, "ingest"))
     loaded = ingest_files(spark, read_case_files(spark, tables_dir), targets)
     if not loaded:
-        empty = spark.createDataFrame([], "tbl_row_id string")
-        return empty.where(F.lit(False))
+        objs = explode_case_objects(spark.read.parquet(targets.staged_files), keep=("doc_seq", "file_name"))
+        return P.publish_compensation_events(J.recipient_stage(objs), E.case_bookings(objs)).limit(0)
     return spark.read.orc(targets.published)

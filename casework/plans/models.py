@@ -22,7 +22,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions import rules as R
@@ -38,6 +38,12 @@ def held_out(id_col: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(10)) < HELD_OUT_BUCKETS
 
 
+def _signed_log(column: str) -> Column:
+    """log(1 + x) for amounts, mirrored for negative ones; a missing amount is 0."""
+    value = F.coalesce(F.col(column).cast("double"), F.lit(0.0))
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def award_outcomes(history: DataFrame) -> DataFrame:
     """Per award: features of its first version and whether its latest status is Failed or Void."""
     first = latest_by(
@@ -53,8 +59,8 @@ def award_outcomes(history: DataFrame) -> DataFrame:
         none_label("comp_typ_ds").alias("award_type"),
         none_label(R.reason_category("comp_rsn_txt")).alias("reason"),
         none_label(trim_upper("curr_cd_txt")).alias("currency"),
-        F.log1p(F.coalesce(F.col("comp_amt").cast("double"), F.lit(0.0))).alias("log_amount"),
-        F.log1p(F.coalesce(F.col("sm_val_nb").cast("double"), F.lit(0.0))).alias("log_miles"),
+        _signed_log("comp_amt").alias("log_amount"),
+        _signed_log("sm_val_nb").alias("log_miles"),
         F.coalesce(trim_upper("comp_stt_cd").isin("FAILED", "VOID"), F.lit(False)).cast("double").alias("label"),
     )
 

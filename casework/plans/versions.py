@@ -42,8 +42,9 @@ def case_current_version(spark: SparkSession, tables_dir: str, state_path: str |
     nothing and ``versions_seen`` never double counts.
     """
     path = state_path or sinks.work_dir(spark, "case-state")
-    sinks.merge_versions(spark, _versions(spark, tables_dir), f"{path}/versions", f"{path}/current", "case_sfdc_case_id", V.case_current_version)
-    return spark.read.parquet(f"{path}/current").select(
+    versions = _versions(spark, tables_dir)
+    sinks.merge_versions(spark, versions, f"{path}/versions", f"{path}/current", "case_sfdc_case_id", V.case_current_version)
+    return sinks.read_keyed(spark, f"{path}/current", V.case_current_version(versions)).select(
         "case_sfdc_case_id", "doc_seq", "elem_pos", "version_ts", "case_stt_nm", "award_count", "versions_seen"
     )
 
@@ -57,7 +58,7 @@ def award_current_state(spark: SparkSession, tables_dir: str, state_path: str |
     path = state_path or sinks.work_dir(spark, "award-state")
     versions = read_table(spark, tables_dir, "compensation_history")
     sinks.merge_versions(spark, versions, f"{path}/versions", f"{path}/current", "sfdc_comp_typ_id", V.award_state)
-    return spark.read.parquet(f"{path}/current").select(*V.AWARD_STATE_COLUMNS)
+    return sinks.read_keyed(spark, f"{path}/current", V.award_state(versions)).select(*V.AWARD_STATE_COLUMNS)
 
 
 def award_state_merge(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def award_state_merge(spark: SparkSession, tables_dir: str, state_path: str | No
     objs = objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseAgent", "customerCaseCompensation"])
     updates = V.combine_award_candidates(V.award_state_candidates(hist, objs))
     sinks.merge_by_key(spark, updates, path, "sfdc_comp_typ_id", V.combine_award_candidates)
-    return spark.read.parquet(path).select("sfdc_comp_typ_id", "comp_stt_cd", "state_ts", "source")
+    return sinks.read_keyed(spark, path, updates).select("sfdc_comp_typ_id", "comp_stt_cd", "state_ts", "source")
 
 
 def award_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ or each non-null array element (``elem_pos`` its zero-based index).  Invalid
 bodies (for example truncated uploads) yield nothing and are listed by
 :func:`invalid_case_files` so that a load can quarantine them.
 
-Each body is validated with one streaming token scan (``json_array_length`` or
-``json_object_keys``, chosen by its first character) and parsed once with
+Each body is validated with one streaming token scan (``json_object_keys``) and parsed once with
 ``from_json`` under a declared, optionally pruned, schema.  Both are JVM
 expressions inside whole-stage code generation; no Python runs per row.
 """
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 from casework.schema import document_schema
 
 _STARTS_WITH_BRACKET = r"^\s*\["
+_STARTS_LIKE_DOCUMENTS = r"^\s*[\[{]"
 
 
 def is_array_body(body: Column) -> Column:
@@ -29,17 +29,31 @@ def is_array_body(body: Column) -> Column:
 
 def body_is_valid(body: Column) -> Column:
     """True when ``body`` is a complete JSON object or array; false otherwise, never null."""
-    check = F.when(is_array_body(body), F.json_array_length(body).isNotNull()).otherwise(
-        F.json_object_keys(body).isNotNull()
-    )
-    return F.coalesce(check, F.lit(False))
+    # Between two fields of a wrapping object, a second document or any trailing text breaks the syntax
+    # or adds a field.
+    keys = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit(',"end":0}')))
+    return F.coalesce(body.rlike(_STARTS_LIKE_DOCUMENTS) & (keys == F.array(F.lit("body"), F.lit("end"))), F.lit(False))
+
+
+def holds_only_objects(body: Column) -> Column:
+    """True when a valid body is an object, or an array whose elements are objects or null."""
+    elements = F.from_json(body, T.ArrayType(T.StringType()))
+    strange = F.exists(elements, lambda e: e.isNotNull() & ~e.startswith("{"))
+    return ~is_array_body(body) | F.coalesce(~strange, F.lit(True))
 
 
 def parse_documents(body: Column, customer: list[str] | None = None, case: list[str] | None = None) -> Column:
-    """The documents of a valid body as an array (an object body becomes a one-element array)."""
-    schema = T.ArrayType(document_schema(customer, case))
-    # from_json with an array schema wraps a single object into a one-element array.
-    return F.when(body_is_valid(body), F.from_json(body, schema))
+    """The documents of a valid body as an array (an object body becomes a one-element array).
+
+    Array elements that aren't objects become NULL; the objects beside them stay.
+    """
+    document = document_schema(customer, case)
+    # from_json with an array schema wraps a single object into a one-element array.  One element of
+    # another type makes it give up on the whole array, so such arrays are read element by element.
+    whole = F.from_json(body, T.ArrayType(document))
+    elements = F.from_json(F.when(is_array_body(body), body), T.ArrayType(T.StringType()))
+    apart = F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, document)))
+    return F.when(body_is_valid(body), F.coalesce(whole, apart))
 
 
 def parse_case_files(
@@ -91,6 +105,6 @@ def invalid_case_files(files: DataFrame) -> DataFrame:
 
 def read_case_documents(spark, path: str, customer: list[str] | None = None, case: list[str] | None = None) -> DataFrame:
     """Case objects of the landed JSON files under ``path`` (one document or array per file)."""
-    from casework.sources.tables import read_json_case_files, spread
+    from casework.sources.tables import read_json_case_files
 
-    return case_objects(spread(read_json_case_files(spark, path)), customer, case, keep=("doc_seq", "file_name"))
+    return case_objects(read_json_case_files(spark, path), customer, case, keep=("doc_seq", "file_name"))

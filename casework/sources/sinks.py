@@ -83,8 +83,8 @@ def conform(df: DataFrame, layout: list[tuple[str, str | Column]]) -> DataFrame:
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
-    """Append rejected rows to a quarantine folder (Parquet)."""
-    df.write.mode("append").parquet(path)
+    """Write a run's rejected rows to its quarantine folder (Parquet); running again replaces them."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -98,6 +98,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
     )
 
 
+def read_keyed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a table written by partition, with the columns of ``like``; one without rows has no file to name them."""
+    found = _read_if_exists(spark, path)
+    return like.limit(0) if found is None else found.select(*like.columns)
+
+
 def key_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
@@ -118,6 +124,7 @@ def merge_by_key(
     key: str,
     combine=None,
     buckets: int = 64,
+    files_per_bucket: int = 4,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
@@ -129,7 +136,8 @@ def merge_by_key(
     (for example "newest wins" by a total order) so that replaying a merge
     changes nothing.  The merged rows are checkpointed to the shared folder
     before the rewrite, because a folder cannot be overwritten while it is
-    being read.
+    being read.  A bucket gets ``files_per_bucket`` files at most.  Choose both numbers for the
+    table's size when it is first written; ``buckets`` must stay the same afterwards.
     """
     shared_dir(spark)
     upd = updates.withColumn("key_bucket", key_bucket(F.col(key), buckets))
@@ -147,7 +155,10 @@ def merge_by_key(
     body = merged_in.drop("key_bucket")
     merged = (body if combine is None else combine(body)).withColumn("key_bucket", key_bucket(F.col(key), buckets))
     # Reading and rewriting the same folder needs the merged rows materialised first.
-    overwrite_partitions(merged if current is None else merged.checkpoint(eager=True), path, ["key_bucket"])
+    merged = merged if current is None else merged.checkpoint(eager=True)
+    # Without this, every task would write a file into every bucket.
+    part = F.pmod(F.xxhash64(F.lit(1), key), F.lit(files_per_bucket))
+    overwrite_partitions(merged.repartition("key_bucket", part), path, ["key_bucket"])
 
 
 def merge_versions(
@@ -172,7 +183,7 @@ def merge_versions(
     versions = versions.checkpoint(eager=True)
     merge_by_key(spark, versions, log_path, key, lambda rows: rows.distinct(), buckets)
     touched = versions.select(key).distinct()
-    log = spark.read.parquet(log_path)
+    log = read_keyed(spark, log_path, versions.withColumn("key_bucket", key_bucket(F.col(key), buckets)))
     buckets_touched = touched.select(key_bucket(F.col(key), buckets).alias("key_bucket")).distinct()
     mine = log.join(buckets_touched, "key_bucket", "left_semi").drop("key_bucket").join(touched, key, "left_semi")
     merge_by_key(spark, summarize(mine), state_path, key, None, buckets)

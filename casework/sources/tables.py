@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -27,26 +26,14 @@ def scan_table(spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
     return spark.table(name).select(*columns)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+def read_case_files(spark: SparkSession, tables_dir: str, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """The inbound case-file table: doc_seq, file_name, arrived_ts, body.
 
-    Parsing JSON bodies is the most expensive step of every case-file query.
-    A table stored as one large row group is read by a single task; only then
-    is it redistributed (round robin), so that parsing runs on every core.
-    A large table already arrives in many splits and is left untouched, so no
-    shuffle of raw text is added at scale.
+    Parsing the bodies is the most expensive step of every case-file query.  A table stored as one
+    large row group is parsed by a single task; pass ``partitions`` to deal such a table out first.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(target) if splits < target else df
-
-
-def read_case_files(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The inbound case-file table: doc_seq, file_name, arrived_ts, body, spread for parsing."""
-    return spread(read_table(spark, tables_dir, "case_documents", columns))
+    df = read_table(spark, tables_dir, "case_documents", columns)
+    return df.repartition(partitions) if partitions else df
 
 
 def read_json_case_files(spark: SparkSession, path: str) -> DataFrame:

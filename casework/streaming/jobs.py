@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casework.operators import versions as V
 from casework.schema import CASE_FILE_COLUMNS
 from casework.sources import sinks
-from casework.sources.documents import body_is_valid, case_objects, parse_documents
+from casework.sources.documents import body_is_valid, case_objects, holds_only_objects, parse_documents
 
 
 def case_file_stream(
@@ -79,9 +79,10 @@ def start_incremental_ingest(
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            bad = batch.where(~body_is_valid(F.col("body"))).select("doc_seq", "file_name", F.lit(batch_id).alias("batch_id"))
+            good = body_is_valid(F.col("body")) & holds_only_objects(F.col("body"))
+            bad = batch.where(~good).select("doc_seq", "file_name", F.lit(batch_id).alias("batch_id"))
             sinks.overwrite_partitions(bad, quarantine_dir, ["batch_id"])
-            values = file_award_values(batch).withColumn("batch_id", F.lit(batch_id))
+            values = file_award_values(batch.where(good)).withColumn("batch_id", F.lit(batch_id))
             sinks.overwrite_partitions(values, output_dir, ["batch_id"])
         finally:
             batch.unpersist()

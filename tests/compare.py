@@ -14,6 +14,7 @@ TABLES = [
     "feedback_history",
     "booking_history",
     "ticket_history",
+    "extract_settings",
 ]
 
 

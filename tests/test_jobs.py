@@ -16,7 +16,7 @@ from tests.docs import document, files
 def test_stage_history_twice_leaves_same_folders(spark, sf_small):
     out = tempfile.mkdtemp(prefix="stage-")
     history.stage_history_extracts(spark, sf_small, out)
-    first = {n: Counter(map(tuple, spark.read.orc(f"{out}/{n}").collect())) for n in ("compensation", "booking", "ticket")}
+    first = {n: Counter(map(tuple, spark.read.orc(f"{out}/{n}").collect())) for n in ("stage/awards", "stage/bookings", "stage/tickets")}
     history.stage_history_extracts(spark, sf_small, out)
     for name, table in (("compensation", "compensation_history"), ("booking", "booking_history"), ("ticket", "ticket_history")):
         again = Counter(map(tuple, spark.read.orc(f"{out}/{name}").collect()))
@@ -24,20 +24,23 @@ def test_stage_history_twice_leaves_same_folders(spark, sf_small):
         assert again == Counter(map(tuple, spark.read.parquet(f"{sf_small}/{table}.parquet").collect()))
 
 
-def test_padded_extract_round_trips(spark, sf_small):
-    widths = [18, 18, 12, 24, 12, 14, 3, 19]
-    rows = [r["record"] for r in history.padded_extract(spark, sf_small).collect()]
-    src = spark.read.parquet(f"{sf_small}/compensation_history.parquet")
-    assert len(rows) == src.count()
-    assert all(len(r) == sum(widths) for r in rows)
-    ids = Counter(r[:18].rstrip() for r in rows)
-    assert ids == Counter(r[0] for r in src.select("sfdc_comp_typ_id").collect())
+def test_padded_extract_keeps_long_values_whole(spark, tmp_path):
+    sf = spark.createDataFrame(
+        [("A" * 30, "Ground Transportation Voucher", 1234567890123.45)], "sfdc_comp_typ_id string, comp_typ_ds string, comp_amt double"
+    ).selectExpr("*", "'USD' curr_cd_txt", "timestamp'2025-01-01 00:00:00' comp_lst_mdfd_ts")
+    sf.selectExpr("* except (comp_amt)", "cast(comp_amt as decimal(18,2)) comp_amt").write.parquet(f"{tmp_path}/compensation_history.parquet")
+    text = "SELECT concat(CASE WHEN length({0}) < 20 THEN rpad({0}, 20, ' ') ELSE {0} END, CAST(comp_amt AS STRING)) r FROM compensation_history"
+    settings = [(1, "query5", "SELECT 1"), (2, "query5", text.format("comp_typ_ds"))]
+    spark.createDataFrame(settings, "setting_seq long, setting_name string, setting_value string").write.parquet(f"{tmp_path}/extract_settings.parquet")
+    for name in ("feedback_history", "booking_history", "ticket_history"):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert history.padded_extract(spark, str(tmp_path)).first()["r"] == "Ground Transportation Voucher1234567890123.45"
 
 
 def test_configured_extract_unknown_name_fails(spark, sf_small):
     history.register_history_views(spark, sf_small)
     try:
-        history.configured_extract(spark, history.DEFAULT_EXTRACTS, "nope")
+        history.configured_extract(spark, {"query1": "SELECT 1"}, "nope")
     except KeyError:
         pass
     else:

@@ -9,12 +9,7 @@ MODULES = [cases, history, versions, streams, ingest, reports]
 SQL = reference_sql.reference_sql()
 
 
-ALIASES = {"configured_extract": history.configured_extract_query}
-
-
 def query_function(name):
-    if name in ALIASES:
-        return ALIASES[name]
     for m in MODULES:
         if hasattr(m, name):
             return getattr(m, name)
@@ -32,7 +27,7 @@ def test_matches_reference_sql(spark, data_root, tables, name):
 
 
 TIME_QUERIES = ["monthly_compensation_totals", "hourly_file_intake_stream", "late_case_files", "published_row_keys",
-                "flight_complaint_counts", "customer_case_episodes", "padded_extract", "award_status_transitions"]
+                "flight_complaint_counts", "customer_case_episodes", "award_status_transitions"]
 
 
 @pytest.mark.parametrize("name", TIME_QUERIES)
@@ -44,3 +39,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_mid, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert diff(got, duckdb_rows(SQL[name], sf_mid)) is None
+
+
+@pytest.mark.parametrize("name", ["query5", "query6"])
+def test_configured_extracts_run_the_last_setting(spark, data_root, name):
+    tables_dir = f"{data_root}/odd"
+    latest = f"SELECT setting_value FROM extract_settings WHERE setting_name = '{name}' ORDER BY setting_seq DESC LIMIT 1"
+    ((sql,),) = duckdb_rows(latest, tables_dir)[1]
+    assert diff(spark_rows(history.configured_extract_query(spark, tables_dir, name)), duckdb_rows(sql, tables_dir)) is None
