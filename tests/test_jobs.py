@@ -18,7 +18,7 @@ def test_stage_history_twice_leaves_same_folders(spark, sf_small):
     history.stage_history_extracts(spark, sf_small, out)
     first = {n: Counter(map(tuple, spark.read.orc(f"{out}/{n}").collect())) for n in ("stage/awards", "stage/bookings", "stage/tickets")}
     history.stage_history_extracts(spark, sf_small, out)
-    for name, table in (("compensation", "compensation_history"), ("booking", "booking_history"), ("ticket", "ticket_history")):
+    for name, table in (("stage/awards", "compensation_history"), ("stage/bookings", "booking_history"), ("stage/tickets", "ticket_history")):
         again = Counter(map(tuple, spark.read.orc(f"{out}/{name}").collect()))
         assert again == first[name]
         assert again == Counter(map(tuple, spark.read.parquet(f"{sf_small}/{table}.parquet").collect()))
