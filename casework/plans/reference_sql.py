@@ -52,4 +52,6 @@ def expand(text: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Query name -> expanded reference SQL, for every ``.sql`` file beside this module."""
-    return {p.stem: expand(p.read_text()) for p in sorted(HERE.glob("*.sql"))}
+    found = {p.stem: expand(p.read_text()) for p in sorted(HERE.glob("*.sql"))}
+    # A whole ingest publishes the same events.
+    return found | {"ingest_case_documents": found["publish_compensation_events"]}
