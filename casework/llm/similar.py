@@ -12,9 +12,12 @@ many shingles of its own has no near copy.
 
 Documents with equal sets are compared as one.  The others meet in groups: the
 first document that has a shingle gathers all that have it among their firsts.
-A large group is cut into chunks, every two of which meet in a task of their
-own.  There, all pairs are checked at once by matrix products, and what leaves
-the task are not the pairs but which documents belong together.
+A large group is cut into chunks, and each chunk meets the gathering document.
+Documents found to belong with it needn't be compared with each other any more;
+only the group's other documents go on to meet all chunks.  So the work for a
+text with very many near copies grows with their number, not its square.  In a
+task, all pairs are checked at once by matrix products, and what leaves it are
+not the pairs but which documents belong together.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.blocks import ASKED, Ranges, answer, answers, any_block, ask, block_count, total
@@ -143,7 +146,36 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
         first = first[first]
     linked = pa.array(np.flatnonzero(first < np.arange(len(n))))
     ids = table["id"]
-    return pa.table({"src": ids.take(pa.array(first)).take(linked), "dst": ids.take(linked)})
+    return pa.table({"hub": table["hub"].take(linked), "src": ids.take(pa.array(first)).take(linked), "dst": ids.take(linked)})
+
+
+def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) that join all near copies of each group; a group's ``hub`` has its least id."""
+
+    def compare(met: DataFrame) -> DataFrame:
+        tasks = met.join(sets.select("id", "n", "firsts", "shingles"), "id").groupBy("hub", "low", "high")
+        return tasks.applyInArrow(lambda table: _link(table, percent), "hub long, src long, dst long")
+
+    def chunk(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.greatest(F.col(count), F.lit(1))).cast("int")
+
+    def chunks(size: Column) -> Column:
+        return F.ceil(size / CHUNK).cast("int")
+
+    sized = groups.join(groups.groupBy("hub").agg(chunks(F.count(F.lit(1))).alias("chunks")), "hub")
+    own = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(chunk("chunks")))
+    near = compare(sized.select("hub", "id", F.explode(own).alias("low"), F.lit(0).alias("high"))).checkpoint()
+
+    # In groups of several chunks: the documents that no link leads to the hub from are still open.
+    settled = near.where("src = hub").select("hub", F.col("dst").alias("id"), F.lit(False).alias("open")).distinct()
+    rest = sized.where("chunks > 1 and id <> hub").select("hub", "id").join(settled, ["hub", "id"], "left").fillna(True, "open")
+    sides = rest.groupBy("hub").agg(chunks(F.count_if("open")).alias("opened"), chunks(F.count_if(~F.col("open"))).alias("closed")).where("opened > 0")
+    # Chunks of open documents come first; each meets every chunk.
+    placed = rest.join(sides, "hub").withColumn("own", F.when(F.col("open"), chunk("opened")).otherwise(F.col("opened") + chunk("closed")))
+    others = F.sequence(F.lit(0), F.col("opened") + F.when(F.col("open"), F.col("closed")).otherwise(0) - 1)
+    met = placed.select("hub", "id", "own", F.explode(others).alias("other"))
+    far = compare(met.select("hub", "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    return near.union(far).select("src", "dst").distinct()
 
 
 def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -172,14 +204,8 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_column: st
     firsts = sets.select("id", F.explode(F.col("firsts")[0]).alias("shingle"))
     hubs = firsts.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     groups = firsts.join(hubs, "shingle").select("hub", "id").distinct().checkpoint()
-    chunks = groups.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
-    own = groups.join(chunks, "hub").withColumn("own", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-    met = own.select("hub", "id", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-    meeting = ["hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    tasks = met.select(*meeting, "id").join(sets.select("id", "n", "firsts", "shingles"), "id").groupBy("hub", "low", "high")
-    links = tasks.applyInArrow(lambda table: _link(table, percent), "src long, dst long").distinct()
-
-    components = connected_components(links.checkpoint()).select("node", "cluster_id")
+
+    components = connected_components(_links(groups, sets, percent).checkpoint()).select("node", "cluster_id")
     placed = members.join(components, "node", "left").select("id", F.coalesce("cluster_id", "node").alias("component_id"))
     return found.select("id", F.col("n").alias("n_shingles")).join(placed, "id", "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")

@@ -66,8 +66,21 @@ def test_near_copies(docs, texts):
 
 def test_large_groups_are_compared_in_chunks(docs, monkeypatch):
     whole = {r.id: r.component_id for r in similar.near_copies(docs, 85, 4).collect()}
-    monkeypatch.setattr(similar, "CHUNK", 2)
-    assert {r.id: r.component_id for r in similar.near_copies(docs, 85, 4).collect()} == whole
+    for size in (2, 5):
+        monkeypatch.setattr(similar, "CHUNK", size)
+        assert {r.id: r.component_id for r in similar.near_copies(docs, 85, 4).collect()} == whole
+
+
+def test_large_group_of_several_clusters(spark, monkeypatch):
+    """Documents of one group, some of which have near copies in it but aren't linked with its first one."""
+    monkeypatch.setattr(similar, "CHUNK", 3)
+    shared, rows = [f"s{i}" for i in range(8)], []
+    for i in range(36):
+        own = [f"c{i % 4}w{j}" for j in range(60)]
+        own[59 - i // 4] = f"x{i}"
+        rows.append((i, " ".join(shared + own)))
+    found = similar.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 80, 4)
+    assert {r.id: r.component_id for r in found.collect()} == {i: i % 4 for i in range(36)}
 
 
 def test_scores(docs, texts):
