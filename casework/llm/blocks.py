@@ -9,7 +9,8 @@ all blocks, and answers each block in the order of its question
 occurrence, so no key gathers more rows than there are blocks.
 
 The number of blocks follows from the corpus size.  With large executors, use
-larger blocks: there are blocks x ranges arrays.
+larger blocks (``block_bytes``): up to blocks x ranges arrays are shuffled, though
+never more than there are keys.
 """
 
 from __future__ import annotations
@@ -66,10 +67,10 @@ class Ranges:
         unused = max(0, 64 - self.bits - 8 * self.width)
         return keys >> np.uint64(unused) << np.uint64(unused)
 
-    def cuts(self, keys: np.ndarray) -> np.ndarray:
-        """Where each range starts and ends among sorted keys."""
-        inner = np.arange(1, 1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits)
-        return np.concatenate(([0], np.searchsorted(keys, inner), [len(keys)]))
+    def cuts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges that sorted keys fall in, and where each starts, with the end of the last."""
+        found, first = np.unique(keys >> np.uint64(64 - self.bits), return_index=True)
+        return found, np.append(first, len(keys))
 
     def pack(self, keys: np.ndarray) -> bytes:
         rest = keys << np.uint64(self.bits) >> np.uint64(64 - 8 * self.width)
@@ -96,8 +97,8 @@ ANSWERED = "block int, part int, counts binary"
 
 def ask(block: int, keys: np.ndarray, counts: np.ndarray, ranges: Ranges) -> pa.Table:
     """A block's question: its distinct sorted keys, each with the block's own count."""
-    cuts = ranges.cuts(keys)
-    rows = [(r, ranges.pack(keys[a:b]), squeeze(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+    found, cuts = ranges.cuts(keys)
+    rows = [(r, ranges.pack(keys[a:b]), squeeze(counts[a:b])) for r, a, b in zip(found.tolist(), cuts, cuts[1:], strict=False)]
     return pa.table(
         {
             "part": pa.array([x[0] for x in rows], pa.int32()),

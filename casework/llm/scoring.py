@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.blocks import ASKED, Ranges, answer, answers, any_block, ask, block_count, slices, total
+from casework.llm.blocks import ASKED, BLOCK_BYTES, Ranges, answer, answers, any_block, ask, block_count, slices, total
 from casework.llm.words import find_words, mix
 from casework.sources.tables import read_table
 
@@ -131,7 +131,14 @@ class _Automaton:
         return np.bincount(text, score, len(tokens.first))
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", trust: float = TRUST) -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    held_out: Column,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    trust: float = TRUST,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Score every text with the model of those that aren't ``held_out``.
 
     Returns id, held_out, n_tokens, n_known (tokens seen in training), base_score (single words
@@ -144,7 +151,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
-    blocks = block_count(docs)
+    blocks = block_count(docs, block_bytes=block_bytes)
     ranges = Ranges(blocks)
     size = _training_size(docs, ranges)
     texts_trained = docs.where(~F.col("held_out")).count()

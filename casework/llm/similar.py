@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.blocks import ASKED, Ranges, answer, answers, any_block, ask, block_count, total
+from casework.llm.blocks import ASKED, BLOCK_BYTES, Ranges, answer, answers, any_block, ask, block_count, total
 from casework.llm.words import Words, find_words, mix, ngrams
 from casework.operators.graph import connected_components
 from casework.sources.sinks import work_dir
@@ -64,9 +64,9 @@ def _lists(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _signatures(docs: DataFrame, percent: int, size: int) -> DataFrame:
+def _signatures(docs: DataFrame, percent: int, size: int, block_bytes: int) -> DataFrame:
     """Set size of each document, and for those that can have a near copy their set and its firsts in each order."""
-    blocks = block_count(docs)
+    blocks = block_count(docs, block_bytes=block_bytes)
     ranges = Ranges(blocks, 4)
     dealt = docs.withColumn("block", any_block(blocks, "id", "text")).groupBy("block")
 
@@ -178,7 +178,14 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.union(far).select("src", "dst").distinct()
 
 
-def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_copies(
+    docs: DataFrame,
+    percent: int = 80,
+    size: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns id, n_shingles (the set's size) and component_id, the smallest id that a chain of such
@@ -191,7 +198,7 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_column: st
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     # Written once, as the steps below read different columns of it many times.
     staged = work_dir(spark, "near-copies")
-    _signatures(docs, percent, size).write.parquet(staged)
+    _signatures(docs, percent, size, block_bytes).write.parquet(staged)
     found = spark.read.parquet(staged)
     likely = found.where(F.col("id").isNotNull() & (F.size("shingles") > 0))
 

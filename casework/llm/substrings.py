@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.blocks import ASKED, Ranges, answer, answers, ask, block_count, in_order, total
+from casework.llm.blocks import ASKED, BLOCK_BYTES, Ranges, answer, answers, ask, block_count, in_order, total
 from casework.llm.words import Words, find_words, mix, ngrams
 from casework.sources.tables import read_table
 
@@ -69,7 +69,13 @@ def _keep(words: Words, kept: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(taken)]).cast(pa.string())
 
 
-def remove_repeats(docs: DataFrame, k: int = WINDOW, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    k: int = WINDOW,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Remove every word covered by ``k`` consecutive words that a document with a smaller id has too.
 
     Returns id, n_words, n_removed, kept (the remaining words, joined by single spaces) and spans:
@@ -79,7 +85,7 @@ def remove_repeats(docs: DataFrame, k: int = WINDOW, id_column: str = "doc_id",
     words stay whole.  Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    blocks = block_count(docs)
+    blocks = block_count(docs, block_bytes=block_bytes)
     dealt = in_order(docs, blocks, "id")
     rough, exact = Ranges(blocks, 4), Ranges(blocks, 8)
 

@@ -41,7 +41,7 @@ def docs(spark, texts):
 def small_blocks(monkeypatch):
     """Several blocks even for a small table."""
     for module in (scoring, similar, substrings):
-        monkeypatch.setattr(module, "block_count", lambda docs: blocks.block_count(docs, block_bytes=4000))
+        monkeypatch.setattr(module, "block_count", lambda docs, block_bytes: blocks.block_count(docs, block_bytes=4000))
 
 
 def words(text, lower=True):
