@@ -51,9 +51,7 @@ def current_versions(history: DataFrame, values: list[str], extra_order: list[st
     """Current version per award with ``values``, plus ``first_crtd_ts`` (least creation time)."""
     order = [MODIFIED, "comp_stt_cd", *(extra_order or [])]
     cols = [v for v in values if v not in (AWARD,)]
-    cur = latest_by(history, [AWARD], order, cols)
-    first = history.groupBy(AWARD).agg(F.min("comp_crtd_ts").alias("first_crtd_ts"))
-    return cur.join(first, AWARD)
+    return latest_by(history.where(F.col(AWARD).isNotNull()), [AWARD], order, cols, F.min("comp_crtd_ts").alias("first_crtd_ts"))
 
 
 def reason_categories(history: DataFrame) -> DataFrame:
@@ -138,9 +136,9 @@ def status_pivot_by_type(history: DataFrame) -> DataFrame:
 
 
 def top_reasons_per_month(history: DataFrame, top: int = 3) -> DataFrame:
-    reason = latest_by(history, [AWARD], [MODIFIED, "comp_rsn_txt"], ["comp_rsn_txt"])
-    first = history.groupBy(AWARD).agg(F.min("comp_crtd_ts").alias("first_crtd_ts"))
-    per_award = reason.join(first, AWARD).where(F.col("comp_rsn_txt").isNotNull())
+    first = F.min("comp_crtd_ts").alias("first_crtd_ts")
+    awards = history.where(F.col(AWARD).isNotNull())
+    per_award = latest_by(awards, [AWARD], [MODIFIED, "comp_rsn_txt"], ["comp_rsn_txt"], first).where(F.col("comp_rsn_txt").isNotNull())
     counts = per_award.groupBy(utc_month("first_crtd_ts").alias("month"), F.col("comp_rsn_txt").alias("reason")).agg(
         F.count(F.lit(1)).alias("awards")
     )

@@ -15,16 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by(df: DataFrame, keys: list[str], order: list[Column | str], values: list[str]) -> DataFrame:
+def latest_by(df: DataFrame, keys: list[str], order: list[Column | str], values: list[str], *also: Column) -> DataFrame:
     """One row per ``keys``: the ``values`` of the row greatest by ``order``.
 
     ``order`` entries may be expressions; they are compared in turn.  Values
-    not in ``order`` break remaining ties deterministically.
+    not in ``order`` break remaining ties deterministically.  ``also`` are further aggregates over
+    all rows of a key, computed in the same pass.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     packed = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order_cols)], *[F.col(v).alias(v) for v in values])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("w"))
-    return best.select(*keys, *[F.col(f"w.{v}").alias(v) for v in values])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("w"), *also)
+    return best.select(*keys, *[F.col(f"w.{v}").alias(v) for v in values], *best.columns[len(keys) + 1 :])
 
 
 def descending(c: Column) -> Column:

@@ -33,7 +33,9 @@ WIDE_CASE_FIELDS = [
 ]
 
 
-def staged_objects(spark: SparkSession, tables_dir: str, name: str, case: list[str] | None = WIDE_CASE_FIELDS) -> DataFrame:
+def staged_objects(
+    spark: SparkSession, tables_dir: str, name: str, customer: list[str] | None = None, case: list[str] | None = WIDE_CASE_FIELDS
+) -> DataFrame:
     """Parse every case object once and write them to a staged Parquet table in the shared folder.
 
     Queries that join several entities of the same documents read this table
@@ -41,7 +43,7 @@ def staged_objects(spark: SparkSession, tables_dir: str, name: str, case: list[s
     column pruning, and the written table cuts the lineage back to the parse.
     """
     path = sinks.work_dir(spark, name)
-    objects(spark, tables_dir, case=case).write.parquet(path)
+    objects(spark, tables_dir, customer, case).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -85,7 +87,7 @@ def customers_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loyalty memberships pooled per customer across case objects; '' pair when none."""
-    return E.customer_loyalty(objects(spark, tables_dir, ["persistentCustomerId", "loyaltyMembers"], ["caseNum"]))
+    return E.customer_loyalty(staged_objects(spark, tables_dir, "loyalty-objects", ["persistentCustomerId", "loyaltyMembers"], ["caseNum"]))
 
 
 def cases_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,9 +160,10 @@ def complaint_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compensation_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each award with the owner's pcid and its recipient customer (by account id)."""
-    objs = objects(
+    objs = staged_objects(
         spark,
         tables_dir,
+        "recipient-objects",
         [*OWNER, "customerName", "primaryEmailAdr"],
         [*CASE_KEYS, "customerCaseCompensation"],
     )
@@ -169,7 +172,7 @@ def compensation_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_compensation_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases with their award values and the type, status, amount and currency rules."""
-    objs = objects(spark, tables_dir, ["persistentCustomerId"], [*CASE_KEYS, "customerCaseCompensation"])
+    objs = staged_objects(spark, tables_dir, "event-objects", ["persistentCustomerId"], [*CASE_KEYS, "customerCaseCompensation"])
     return P.case_compensation_events(objs)
 
 
@@ -203,13 +206,13 @@ def _load(spark: SparkSession, df: DataFrame, name: str, target: str | None) ->
 
 def curated_bookings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite the curated booking table and return its rows."""
-    objs = objects(spark, tables_dir, OWNER, [*CASE_KEYS, "customerCaseCompensation", "booking"])
+    objs = staged_objects(spark, tables_dir, "booking-objects", OWNER, [*CASE_KEYS, "customerCaseCompensation", "booking"])
     return _load(spark, P.curated_bookings(objs), "curated-bookings", target)
 
 
 def curated_tickets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite the curated ticket table and return its rows."""
-    objs = objects(spark, tables_dir, OWNER, [*CASE_KEYS, "customerCaseCompensation", "accountableDocument"])
+    objs = staged_objects(spark, tables_dir, "ticket-objects", OWNER, [*CASE_KEYS, "customerCaseCompensation", "accountableDocument"])
     return _load(spark, P.curated_tickets(objs), "curated-tickets", target)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casework.operators import graph as G
 from casework.operators import quality as Q
 from casework.operators import versions as V
-from casework.plans.cases import objects
+from casework.plans.cases import objects, staged_objects
 from casework.sources import sinks
 from casework.sources.tables import read_case_files, read_table
 
@@ -31,7 +31,9 @@ def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases whose newer version arrived before an older one."""
-    return V.out_of_order_versions(_versions(spark, tables_dir))
+    staged = sinks.work_dir(spark, "versions")
+    _versions(spark, tables_dir).write.parquet(staged)
+    return V.out_of_order_versions(spark.read.parquet(staged))
 
 
 def case_current_version(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
@@ -81,7 +83,7 @@ def award_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def risk_flagged_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Awards whose recipient account carries a fraud, no-fly or excessive-compensation flag."""
     customer = ["customerAgent", "fraud", "noFly", "excessiveCompensation"]
-    objs = objects(spark, tables_dir, customer, ["customerCaseAgent", "customerCaseCompensation"])
+    objs = staged_objects(spark, tables_dir, "flag-objects", customer, ["customerCaseAgent", "customerCaseCompensation"])
     return V.risk_flagged_recipients(objs)
 
 
