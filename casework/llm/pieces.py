@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -62,6 +63,7 @@ class Pieces:
         if any(SPACE in self.names[i].lstrip(SPACE) for i in usual):
             raise ValueError("pieces that run across words aren't supported")
         self.rank = {self.names[i]: (-vocabulary.get_score(i), i) for i in usual}
+        self.signs = {name for name in self.rank if len(name) == 1}
         self.automaton = ahocorasick.Automaton()
         for name, (_, i) in self.rank.items():
             self.automaton.add_word(name, (len(name), i))
@@ -91,31 +93,39 @@ class Pieces:
         return self._merge(one + two) == [one, two]
 
     def _encode_word(self, word: str) -> bytes:
-        # For each position the piece that ends there and where it starts; -1: a sign in bytes.
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)
-        last[0] = (-1, 0)
-        reached = 0
+        # For each position the piece that ends there; -1: a sign in bytes.
+        last: list[int | None] = [None] * (len(word) + 1)
+        last[0] = -1
+        follows, reached = self.follows, 0
 
         def spell(upto: int) -> None:
             nonlocal reached
             while reached < upto:
                 reached += 1
                 if last[reached] is None and word[reached - 1] not in self.rank:
-                    last[reached] = (-1, reached - 1)
+                    last[reached] = -1
 
+        in_bytes = not self.signs.issuperset(word)
         for end, (length, piece) in self.automaton.iter(word):
-            start = end + 1 - length
-            spell(end)
-            if last[end + 1] is None and (before := last[start]) and (before[0] < 0 or self.follows[before[0], piece]):
-                last[end + 1] = (piece, start)
-        spell(len(word))
+            if in_bytes:
+                spell(end)
+            end += 1
+            if last[end] is None and (before := last[end - length]) is not None and (before < 0 or follows[before, piece]):
+                last[end] = piece
+        if in_bytes:
+            spell(len(word))
         ids: list[int] = []
         at = len(word)
         while at:
-            piece, start = last[at]
-            ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(word[start:at].encode())]
-            at = start
-        return np.array(ids[::-1], "<i4").tobytes()
+            piece = last[at]
+            if piece >= 0:
+                ids.append(piece)
+                at -= len(self.names[piece])
+            else:
+                at -= 1
+                ids += [self.bytes[b] for b in reversed(word[at].encode())]
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if not text:
