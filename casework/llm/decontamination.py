@@ -1,10 +1,9 @@
 """Find passages of benchmark items in training documents, edited ones too.
 
-Short word n-grams of the items serve as seeds.  Of each item's seeds, the half
-that fewest documents have is used; measured within the item, this holds for an
-item that leaked into a third of the corpus as well.  Passages of documents
-around such seeds are joined to the items, and Smith-Waterman alignment of the
-words tells how much of the item the passage has, in order and with few edits.
+Short word n-grams of the items serve as seeds.  A passage of a document is
+joined to every item that it shares a seed with, since an edited copy may have
+kept any of them, and Smith-Waterman alignment of the words tells how much of the
+item the passage has, in order and with few edits.
 
 Only a bit table of fixed size, which most other n-grams fail, and the length
 of the longest item go to all tasks; seeds and passages meet in joins.
@@ -132,8 +131,8 @@ def leaks(
 
     Returns doc, item, similarity (the alignment's score as a share of the item's with itself) and
     last_word (the place in the document where the aligned passage ends).  Words are compared in
-    lower case without ASCII punctuation.  Null texts, and items with fewer than ``seed_words``
-    words, match nothing.  Repeated documents or items give one row.  Other columns are ignored.
+    lower case without ASCII punctuation.  A passage without ``seed_words`` words in a row from an item
+    doesn't match it; null texts and shorter items match nothing.  Repeated documents or items give one row.  Other columns are ignored.
     """
     spark = docs.sparkSession
     binary = F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")
@@ -148,9 +147,7 @@ def leaks(
     passages = spark.read.parquet(staged)
 
     hits = passages.select("doc", "first", F.explode("seeds").alias("seed")).join(item_seeds, "seed")
-    rarity = F.expr("percent_rank() over (partition by item order by n, seed)")
-    rare = hits.groupBy("item", "seed").agg(F.count(F.lit(1)).alias("n")).withColumn("rank", rarity).where("rank <= 0.5")
-    pairs = hits.join(rare.select("item", "seed"), ["item", "seed"]).select("doc", "first", "item").distinct()
+    pairs = hits.select("doc", "first", "item").distinct()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

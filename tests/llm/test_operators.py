@@ -201,6 +201,14 @@ def test_exact_and_edited_benchmark_passages(spark, texts):
     assert {(r.doc, r.item): r.similarity == 1 for r in found.collect()} == {(1, 0): True, (2, 1): False}
 
 
+def test_edited_benchmark_passage_beside_an_exact_copy(spark):
+    item = [f"w{i}" for i in range(38)]
+    edited = ["changed" if i % 4 == 3 else word for i, word in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited))], "doc_id long, text string")
+    found = decontamination.leaks(docs, spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert {r.doc: r.similarity for r in found.collect()} == {1: 1, 2: pytest.approx((2 * 29 - 9) / 76)}
+
+
 def test_archive_derivatives(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\n\r\n<script>no</script><p>Caf&eacute; <b>now</b><p>two<!-- > -->"
     record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nWARC-Target-URI: http://a.test/\r\nWARC-Payload-Digest: sha1:ABC\r\n\r\n" + http
