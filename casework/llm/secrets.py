@@ -1,7 +1,9 @@
 """Find secrets in texts: by fixed patterns, and by how random a string looks.
 
-Two first-order Markov models of characters are learned from labelled strings,
-one from secrets and one from ordinary words and identifiers.  A long run of
+Two first-order Markov models of characters are learned from labelled strings.
+Secrets are what the patterns find and random strings over the usual key
+alphabets; ordinary strings are long words, identifiers and paths made of the
+texts' own words, and characters repeated as in rules and fillers.  A long run of
 key characters whose mean log-likelihood ratio between the two passes a fixed
 threshold is a secret too, whatever stands around it.
 
@@ -95,13 +97,42 @@ def fixed_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     return _located(docs, text, "run", RUN, 0, 0, len(PATTERNS))
 
 
-def labelled_strings(located: DataFrame) -> DataFrame:
-    """Strings in the spans of fixed patterns as secrets, words of letters only as ordinary ones."""
-    secret = F.concat(*(f"{name}_found" for name in PATTERNS))
+def _keys(seed: Column) -> Column:
+    """Random strings that follow from a string, one for each of the usual key alphabets."""
+    base64 = F.base64(F.unhex(F.sha2(seed, 256)))
+    base62, base32 = (F.regexp_replace(base64, others, "") for others in ("[+/=]", "[^A-Z2-7]"))
+    return F.array(F.sha2(seed, 224), base32, base62, base64, F.translate(base64, "+/=", "-_"))
+
+
+def _ordinary(text: Column) -> Column:
+    """Two strings that are no secrets: the text's first words and some numbers joined as in identifiers and paths, and a filler."""
+    words = F.regexp_extract_all(F.substring(text, 1, 100), F.lit(r"\b[A-Za-z][a-z]+\b"), F.lit(0))
+    way = F.pmod(F.hash(words), F.lit(12 * len(_SYMBOLS)))
+    numbered = F.transform(words, lambda w, i: F.when(i % 3 == 2, F.array(w, F.pmod(F.hash(w), F.lit(9973)).cast("string"))).otherwise(F.array(w)))
+    parts = F.flatten(numbered)
+    cased = F.when(way % 3 == 0, F.transform(parts, F.lower)).when(way % 3 == 1, F.transform(parts, F.initcap)).otherwise(F.transform(parts, F.upper))
+    sign = F.get(F.array(*map(F.lit, ["", "_", "-", "/"])), F.floor(way / 3).cast("int") % 4)
+    filler = F.repeat(F.substring(F.lit(_SYMBOLS), F.floor(way / 12).cast("int") + 1, F.lit(1)), F.lit(40))
+    return F.when(F.size(words) > 0, F.array(F.call_function("array_join", cased, sign), filler)).otherwise(F.array().cast("array<string>"))
+
+
+def labelled_strings(located: DataFrame, text: str = "text") -> DataFrame:
+    """Strings to learn from, secret or ordinary, from the output of :func:`fixed_secrets`.
+
+    However many secrets of one kind the texts hold, each brings a random string of every alphabet.
+    """
+    found = F.concat(*(f"{name}_found" for name in PATTERNS))
     word = F.filter("run_found", lambda v: F.regexp_like(v, F.lit("^[A-Za-z][a-z_-]+$")))
-    return located.select(F.explode(secret).alias("value"), F.lit(True).alias("secret")).unionAll(
-        located.select(F.explode(word).alias("value"), F.lit(False).alias("secret"))
-    )
+    secret = F.concat(found, F.flatten(F.transform(found, _keys)))
+    ordinary = F.concat(word, _ordinary(F.col(text)))
+
+    def labelled(values: Column, is_secret: bool) -> Column:
+        return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(is_secret).alias("secret")))
+
+    own = located.select(F.inline(F.concat(labelled(secret, True), labelled(ordinary, False))))
+    keys = located.sparkSession.range(2000).select(F.explode(_keys(F.col("id").cast("string"))).alias("value"), F.lit(True).alias("secret"))
+    signs = located.sparkSession.range(1).select(F.explode(F.split(F.lit(_SYMBOLS), "")).alias("sign"))
+    return own.unionAll(keys).unionAll(signs.select(F.repeat("sign", F.lit(40)).alias("value"), F.lit(False).alias("secret")))
 
 
 def find_secrets(located: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -146,7 +177,7 @@ def spans_text(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The secrets in every document; the models learn from the strings that the fixed patterns find."""
+    """The secrets in every document; the models learn from the documents' own strings and from random keys."""
     located = fixed_secrets(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
     found = find_secrets(located, learn_randomness(labelled_strings(located)))
     return found.select(

@@ -174,6 +174,18 @@ def test_secrets(spark):
     assert clean == {1: 'é [SECRET]" and token: ab then [SECRET]', 2: "[SECRET] key [SECRET] thisisanordinaryidentifiername", 3: ""}
 
 
+def test_random_keys_standing_alone_in_documents(spark, tmp_path):
+    # The keys and texts here are made up for the test.
+    keys = ["q7Zp0VxK9rT2mWcY4LhB8sDn", "ghp_Xk29LmQ4vTz8RbN1cYw7HsJd5GfP0aEu3iVo", "mX3+Tq/9vKcR1bZs7YpLw0/NdGh4JuE2aFo8iQ==", "K5XW6ZTBOJ2HI3DPNZ2GK43U"]
+    ordinary = ["thisisanordinaryidentifiername", "-" * 30, "=" * 30, "X" * 30, "local/share/ordinary-names/of_the_thing"]
+    plain = "The name of this ordinary thing is an identifier and all the others are local ones that we share"
+    rows = [(i, f"{plain} {text} after") for i, text in enumerate(keys + ordinary)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.spans for r in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    at = len(plain) + 1
+    assert found == {i: f"random:{at}:{at + len(keys[i])}" if i < len(keys) else "" for i, _ in rows}
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     found = languages.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     known = found.join(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id")
