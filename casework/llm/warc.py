@@ -103,6 +103,8 @@ def _derive(record: bytes) -> Iterator[dict]:
         return
     if warc.get("warc-type", "").lower() != "response":
         return
+    if (length := warc.get("content-length", "")).isdecimal():
+        block = block[: int(length)]  # two line ends follow it
     source = warc.get("warc-record-id")
     status, headers, body = _split(block)
     text = problem = None

@@ -1,5 +1,6 @@
 """Each operator against a brute-force version, on small made-up texts with odd rows among them."""
 
+import gzip
 import hashlib
 import itertools
 import math
@@ -233,3 +234,11 @@ def test_archive_derivatives(spark):
     assert made.where("problem is not null").count() == 1
     written = warc.warc_record(made.where("record_type = 'conversion'")).first().record
     assert b"WARC-Refers-To: <urn:a>\r\n" in written and written.endswith("\r\n\r\nCafé now\ntwo\r\n\r\n".encode())
+
+
+def test_compressed_response_with_its_record_end(spark):
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n" + gzip.compress(b"<p>text")
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(http), http)
+    found = {r.record_type: r for r in warc.derivatives(spark.createDataFrame([(bytearray(record),)], "record binary")).collect()}
+    assert found["metadata"].problem is None and found["conversion"].content == "text"
+    assert found["metadata"].source_digest == warc.digest(http)
