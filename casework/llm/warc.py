@@ -30,7 +30,9 @@ DERIVED = (
     "source_digest string, block_digest string, headers map<string,string>, content string, problem string"
 )
 _NAMES = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # ids made from URLs
-_SKIPPED = ("script", "style", "noscript", "template", "svg", "head")
+_SKIPPED = ("script", "style", "noscript", "template", "svg")
+#: What a head can hold; anything else ends it, since its closing tag may be left out.
+_IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "title", *_SKIPPED[:4]}
 _BREAKS = {"p", "div", "br", "li", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "table", "ul", "ol", "section", "article", "nav", "header", "footer", "pre", "blockquote"}
 _TAG = re.compile(r"<(!--|/?[A-Za-z][A-Za-z0-9]*)")
 
@@ -74,21 +76,30 @@ def _body(headers: dict[str, str], body: bytes) -> bytes:
     return zlib.decompress(body) if "deflate" in encoding else body
 
 
-def page_text(page: str) -> str:
-    """The text of an HTML page, a line for each block, without scripts, styles and comments."""
-    pieces, at = [], 0
+def page_text(page: str, xml: bool = False) -> str:
+    """The text of an HTML page, a line for each block, without its head, scripts, styles and comments.
+
+    Of a skipped element that is never closed, only the tag is left out.  In HTML only ``<svg/>`` can
+    close itself, in XHTML (``xml``) every element can.
+    """
+    pieces, at, head = [], 0, False
+    unclosed = set()
     while tag := _TAG.search(page, at):
-        pieces.append(page[at : tag.start()])
-        name = tag[1].lower()
+        text, name = page[at : tag.start()], tag[1].lower()
+        pieces.append(text)
         if name == "!--":
             end = page.find("-->", tag.end())
             at = end + 3 if end >= 0 else len(page)
             continue
         end = page.find(">", tag.end())
         at = end + 1 if end >= 0 else len(page)
-        if name in _SKIPPED:
-            close = re.compile(f"</{name}\\s*>", re.IGNORECASE).search(page, at)
-            at = close.end() if close else len(page)
+        head = name == "head" or (head and not text.strip() and name.lstrip("/") in _IN_HEAD)
+        closed = page[at - 2 : at] == "/>" and (xml or name == "svg")
+        if (name in _SKIPPED or (head and name == "title")) and not closed and name not in unclosed:
+            if close := re.compile(f"</{name}\\s*>", re.IGNORECASE).search(page, at):
+                at = close.end()
+            else:
+                unclosed.add(name)  # nor are those that follow
         if name.lstrip("/") in _BREAKS:
             pieces.append("\n")
     pieces.append(page[at:])
@@ -111,7 +122,7 @@ def _derive(record: bytes) -> Iterator[dict]:
     try:
         body = _body(headers, body)
         charset = re.search(r"charset=[\"']?([\w-]+)", headers.get("content-type", "") + str(body[:1024], "latin-1"), re.IGNORECASE)
-        text = page_text(body.decode(charset[1] if charset else "utf-8", "replace"))
+        text = page_text(body.decode(charset[1] if charset else "utf-8", "replace"), "xhtml" in headers.get("content-type", "").lower())
     except (ValueError, LookupError, EOFError, OSError, zlib.error) as error:
         problem = f"unreadable body: {error}"
     common = {

@@ -242,3 +242,17 @@ def test_compressed_response_with_its_record_end(spark):
     found = {r.record_type: r for r in warc.derivatives(spark.createDataFrame([(bytearray(record),)], "record binary")).collect()}
     assert found["metadata"].problem is None and found["conversion"].content == "text"
     assert found["metadata"].source_digest == warc.digest(http)
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<head><title>no</title><meta name=a><script>'<body>'</script><body>one<p>two", "one\ntwo"),
+        ("<head><title>no</title>\n<p>one<p>two", "one\ntwo"),
+        ("<head><title>no</title></head>one", "one"),
+        ("one <svg width='1'/> two <svg><title>no</title></svg> three", "one two three"),
+        ("one <template> two <noscript> three", "one two three"),
+    ],
+)
+def test_page_with_elements_left_open(page, text):
+    assert warc.page_text(page) == text
