@@ -14,8 +14,8 @@ from casework.sources.tables import read_table
 
 
 def newest_values(history: DataFrame, columns: list[str]) -> DataFrame:
-    """Per award, each column's greatest non-null value among the rows last modified latest."""
-    kept = F.col("comp_lst_mdfd_ts") == F.col("latest")
+    """Per award, each column's greatest non-null value among the rows last modified latest, or all if none has a time."""
+    kept = F.col("comp_lst_mdfd_ts").eqNullSafe(F.col("latest"))
     latest = history.groupBy("sfdc_comp_typ_id").agg(F.max("comp_lst_mdfd_ts").alias("latest"))
     rows = history.select("sfdc_comp_typ_id", "comp_lst_mdfd_ts", *columns).join(latest, "sfdc_comp_typ_id").where(kept)
     return rows.groupBy("sfdc_comp_typ_id").agg(F.max("comp_lst_mdfd_ts").alias("comp_lst_mdfd_ts"), *(F.max(c).alias(c) for c in columns))

@@ -93,3 +93,10 @@ def test_flight_costs_add_up_to_paid_awards(spark, sf_mid):
 def test_timeline_is_numbered_without_gaps(spark, sf_small):
     numbers = customers.case_timeline(spark, sf_small).groupBy("sfdc_case_id").agg(F.max("event_no").alias("last"), F.count("*").alias("n"))
     assert numbers.where("last <> n").count() == 0
+
+
+def test_award_without_any_modification_time_is_kept(spark):
+    rows = [("a1", None, "x"), ("a2", dt.datetime(2025, 1, 1), "old"), ("a2", None, "undated")]
+    history = spark.createDataFrame(rows, "sfdc_comp_typ_id string, comp_lst_mdfd_ts timestamp, comp_stt_cd string")
+    found = customers.newest_values(history, ["comp_stt_cd"]).collect()
+    assert {r.sfdc_comp_typ_id: r.comp_stt_cd for r in found} == {"a1": "x", "a2": "old"}
