@@ -14,18 +14,21 @@ blocks, not of tokens, and every text is encoded once.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from casework.llm.blocks import slices
 from casework.sources.sinks import work_dir
@@ -34,44 +37,50 @@ from casework.sources.tables import read_table
 #: Bytes of text in a block.
 BLOCK = 8 << 20
 
+#: How the byte-level vocabulary cuts a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 # Rows of documents have pairs and times, the one row of their block has a, b and documents.
 _ENCODED = f"block long, id long, {_DOCUMENT}, pairs array<int>, times array<int>, a array<int>, b array<int>, documents array<int>"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def _byte_signs() -> dict[str, int]:
-    """The sign that byte-level vocabularies write for each byte: itself if visible, else one from 256 on."""
-    visible = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+class _Vocabulary:
+    """The bytes of all tokens."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.length = np.array([len(x) for x in tokens], np.int64)
+        self.first = np.cumsum(self.length) - self.length
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of a row of tokens."""
+        length = self.length[ids]
+        return self.data[np.repeat(self.first[ids] - np.cumsum(length) + length, length) + np.arange(length.sum())]
 
 
-class ByteTokens:
-    """A byte-level vocabulary from a ``tokenizers`` file."""
+class ByteTokens(_Vocabulary):
+    """A byte-level vocabulary: a file with a token in base 64 and its rank on each line."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        signs = _byte_signs()
-        self.bytes = [b""] * (1 + max(self.tokenizer.get_vocab().values()))
-        special = self.tokenizer.get_added_tokens_decoder()
-        for token, i in self.tokenizer.get_vocab().items():
-            if i not in special:
-                self.bytes[i] = bytes(signs[c] for c in token)
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        names = {rank: token for token, rank in ranks.items()}
+        super().__init__([names.get(i, b"") for i in range(max(names) + 1)])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast([" " + x for x in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(" " + x) for x in texts]
 
 
-class PieceTokens:
+class PieceTokens(_Vocabulary):
     """A SentencePiece vocabulary, which puts a space before each text by itself."""
 
     def __init__(self, path: str):
         self.model = SentencePieceProcessor(model_file=path)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
-        self.bytes = [bytes([int(x[3:5], 16)]) if self.model.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+        super().__init__([bytes([int(x[3:5], 16)]) if self.model.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
@@ -82,15 +91,37 @@ def _vocabulary(kind: type, path: str) -> ByteTokens | PieceTokens:
     return kind(path)
 
 
-class Side:
-    """The tokens of a block's texts by one tokenizer, with their byte offsets in all texts together."""
+@lru_cache(maxsize=1)
+def _names(size: int) -> np.ndarray:
+    """Each id in decimal with each sign that may follow it, at 4 * id + sign."""
+    return np.array([f"{i}{sign}".encode() for i in range(size) for sign in (",", "|", ";", "")], object)
+
 
-    def __init__(self, ids: list[list[int]], vocabulary: ByteTokens | PieceTokens):
-        self.counts = np.array([len(x) for x in ids], np.int64)
-        self.ids = np.concatenate([np.array(x, np.int64) for x in ids]) if ids else np.zeros(0, np.int64)
-        self.text = np.repeat(np.arange(len(ids)), self.counts)
-        self.end = np.cumsum(np.array([len(x) for x in vocabulary.bytes], np.int64)[self.ids])
-        self.start = np.concatenate(([0], self.end[:-1])) if len(self.end) else self.end
+class Side:
+    """The tokens of a block's texts by one vocabulary, with their byte offsets in all texts together."""
+
+    def __init__(self, ids: np.ndarray, text: np.ndarray, vocabulary: _Vocabulary):
+        self.ids, self.text = ids, text
+        length = vocabulary.length[ids]
+        self.end = np.cumsum(length)
+        self.start = self.end - length
+
+
+def _sides(texts: pa.Array, vocabularies: tuple[_Vocabulary, ...]) -> list[Side]:
+    """The tokens of all texts that every vocabulary spells byte by byte, a space put before each."""
+    full = texts.fill_null("").to_pylist()
+    data = np.frombuffer((" " + " ".join(full)).encode(), np.uint8)
+    length = pc.binary_length(texts.fill_null("").cast(pa.binary())).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    spelled, found = length > 1, []
+    for vocabulary in vocabularies:
+        encoded = vocabulary.encode(full)
+        text = np.repeat(np.arange(len(full)), [len(x) for x in encoded])
+        ids = np.fromiter(chain.from_iterable(encoded), np.int64, len(text))
+        spelled &= np.bincount(text, vocabulary.length[ids], len(full)) == length
+        other = vocabulary.spell(ids[spelled[text]]) != data[np.repeat(spelled, length)]
+        spelled[np.repeat(np.flatnonzero(spelled), length[spelled])[other]] = False
+        found.append((ids, text))
+    return [Side(ids[spelled[text]], text[spelled[text]], v) for (ids, text), v in zip(found, vocabularies, strict=True)]
 
 
 def coalesce(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
@@ -113,51 +144,50 @@ def overlaps(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
     return left, np.arange(len(left)) - np.repeat(np.cumsum(times) - times - first, times)
 
 
-def _written(a: Side, b: Side, groups: tuple[np.ndarray, np.ndarray], texts: int) -> list[str]:
+def _last(values: np.ndarray) -> np.ndarray:
+    """Which of sorted values are the last of their kind."""
+    return np.append(values[1:] != values[:-1], True)[: len(values)]
+
+
+def _written(a: Side, b: Side, groups: tuple[np.ndarray, np.ndarray], texts: int, names: np.ndarray) -> list[str]:
     """The digest of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; '' for a text without tokens."""
-    side = np.repeat([0, 1], [len(a.ids), len(b.ids)])
-    place = 2 * np.concatenate(groups) + side
-    order = np.argsort(place, kind="stable")
-    ids, place, text = np.concatenate((a.ids, b.ids))[order], place[order], np.concatenate((a.text, b.text))[order]
-    # What follows a token: 0 another of its side and group, 1 the other side, 2 the next group, 3 the end.
-    after = np.full(len(ids), 3)
-    after[:-1] = np.where(text[1:] != text[:-1], 3, np.where(place[1:] == place[:-1], 0, 1 + side[order][:-1]))
-    known, at = np.unique(4 * ids + after, return_inverse=True)
-    names = np.array([f"{x >> 2}{(',', '|', ';', '')[x & 3]}".encode() for x in known.tolist()], object)
-    parts, ends = names[at].tolist() if len(known) else [], np.searchsorted(text, np.arange(texts + 1))
+    sizes = [np.bincount(x) for x in groups]
+    written = np.empty(len(a.ids) + len(b.ids), np.int64)
+    written[np.arange(len(a.ids)) + (np.cumsum(sizes[1]) - sizes[1])[groups[0]]] = 4 * a.ids + _last(groups[0])
+    written[np.arange(len(b.ids)) + np.cumsum(sizes[0])[groups[1]]] = 4 * b.ids + np.where(_last(b.text), 3, 2 * _last(groups[1]))
+    parts, ends = names[written].tolist(), np.cumsum([0, *np.bincount(a.text, minlength=texts) + np.bincount(b.text, minlength=texts)]).tolist()
     return [hashlib.sha256(b"".join(parts[i:j])).hexdigest() if i < j else "" for i, j in zip(ends, ends[1:], strict=False)]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values as they first occur, and the place of each value among them."""
+    found = pa.array(values).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy().astype(np.int64)
+
+
 def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
-def align_block(block: int, ids: pa.Array, texts: list[str | None], first: ByteTokens, second: PieceTokens) -> pa.Table:
+def align_block(block: int, ids: pa.Array, texts: pa.Array, first: ByteTokens, second: PieceTokens) -> pa.Table:
     """A row for each text and one with the block's distinct pairs of linked ids."""
-    full = [x or "" for x in texts]
-    sides = []
-    for vocabulary in (first, second):
-        found = vocabulary.encode(full)
-        sides.append([x if y and b"".join(map(vocabulary.bytes.__getitem__, x)) == b" " + y.encode() else None for x, y in zip(found, full, strict=True)])
-    whole = [x is not None and y is not None for x, y in zip(*sides, strict=True)]
-    a, b = (Side([x if ok else [] for x, ok in zip(side, whole, strict=True)], v) for side, v in zip(sides, (first, second), strict=True))
-    groups, (left, right), n = coalesce(a, b), overlaps(a, b), len(full)
-
-    known, at = np.unique(a.ids[left] << 32 | b.ids[right], return_inverse=True)
+    (a, b), n = _sides(texts, (first, second)), len(texts)
+    groups, (left, right) = coalesce(a, b), overlaps(a, b)
+    known, at = _distinct(a.ids[left] << 32 | b.ids[right])
     size = max(1, len(known))
-    own, times = np.unique(a.text[left] * size + at, return_counts=True)
-    starts = np.concatenate(([True], groups[0][1:] != groups[0][:-1])) if len(a.ids) else np.zeros(0, bool)
+    own, place = _distinct(a.text[left] * size + at)  # by text, as the links are
+    ends = np.searchsorted(own // size, np.arange(n + 1))
     rows = pa.table(
         {
             "block": pa.array(np.full(n, block)),
             "id": ids,
-            "n_a": a.counts,
-            "n_b": b.counts,
-            "n_groups": np.bincount(a.text[starts], minlength=n).astype(np.int64),
-            "n_links": np.bincount(a.text[left], minlength=n).astype(np.int64),
-            "groups_sha256": pa.array(_written(a, b, groups, n), pa.string()),
-            "pairs": _lists(np.searchsorted(own, size * np.arange(n + 1)), own % size),
-            "times": _lists(np.searchsorted(own, size * np.arange(n + 1)), times),
+            "n_a": np.bincount(a.text, minlength=n),
+            "n_b": np.bincount(b.text, minlength=n),
+            "n_groups": np.bincount(a.text[_last(groups[0])], minlength=n),
+            "n_links": np.bincount(a.text[left], minlength=n),
+            "groups_sha256": pa.array(_written(a, b, groups, n, _names(max(len(first.length), len(second.length)))), pa.string()),
+            "pairs": _lists(ends, own % size),
+            "times": _lists(ends, np.bincount(place)),
         }
     )
     one = np.array([0, len(known)])
@@ -182,7 +212,7 @@ def _judge(documents: pa.Table, counted: pa.Table) -> pa.Table:
 def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = BLOCK) -> DataFrame:
     """How the tokens of two vocabularies cover each text, a space put before it.
 
-    ``byte_path`` is a byte-level vocabulary for ``tokenizers`` (A), ``piece_path`` a SentencePiece
+    ``byte_path`` is a byte-level vocabulary of ranks (A), ``piece_path`` a SentencePiece
     model (B).  A row for each row of ``docs``, repeated ones included: doc_id, the tokens ``n_a`` and
     ``n_b``, ``n_groups``, ``n_links`` (overlapping A-B tokens), ``n_best`` (links whose pair of ids
     is in as many documents as any pair with the same A id), ``count_sum`` (documents with the link's
@@ -199,7 +229,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_column: st
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(pa.Table.from_batches([batch]), "text", block_bytes):
-                yield from align_block(block, part["id"].combine_chunks(), part["text"].to_pylist(), first, second).to_batches()
+                yield from align_block(block, part["id"].combine_chunks(), part["text"].combine_chunks(), first, second).to_batches()
                 block += 1
 
     # Written before anything reads it: a block's number and contents then stay as they are.
@@ -219,4 +249,4 @@ def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document under a byte-level and a piece vocabulary; the variable TOKENIZER_DIR names their folder."""
     folder = os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return align_tokens(docs, f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")

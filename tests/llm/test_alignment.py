@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from casework.llm.alignment import ByteTokens, PieceTokens, align_tokens
 
@@ -28,7 +29,7 @@ def paths():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
-    return f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    return f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model"
 
 
 def plain(texts, paths):
@@ -39,10 +40,10 @@ def plain(texts, paths):
         for vocabulary in vocabularies:
             ids, at, found = vocabulary.encode([text or ""])[0] if text else [], 0, []
             for i in ids:
-                found.append((i, at, at + len(vocabulary.bytes[i])))
+                found.append((i, at, at + len(vocabulary.spell([i]))))
                 at = found[-1][2]
             sides.append(found)
-        spelled = [b"".join(v.bytes[i] for i, _, _ in side) for v, side in zip(vocabularies, sides, strict=True)]
+        spelled = [b"".join(v.spell([i]).tobytes() for i, _, _ in side) for v, side in zip(vocabularies, sides, strict=True)]
         if not text or any(x != b" " + text.encode() for x in spelled):
             sides = [[], []]
         a, b = sides
@@ -71,6 +72,13 @@ def test_equals_plain_version(spark, paths, block_bytes):
     assert [found[i] for i in range(len(TEXTS))] == plain(TEXTS, paths)
 
 
+def test_byte_tokens_equal_those_of_the_full_tokenizer(paths):
+    tokenizer = Tokenizer.from_file(paths[0].replace(".tiktoken", ".json"))
+    tokenizer.encode_special_tokens = True
+    texts = [x or "" for x in TEXTS] + [" " * 100_000 + "x", "\n \t" * 1000]
+    assert ByteTokens(paths[0]).encode(texts) == [tokenizer.encode(" " + x, add_special_tokens=False).ids for x in texts]
+
+
 def test_texts_that_a_vocabulary_cannot_spell_have_no_tokens(spark, paths):
     docs = spark.createDataFrame([(1, "a ▁ sign"), (2, None), (2, None), (None, "word")], "doc_id long, text string")
     rows = sorted(map(tuple, align_tokens(docs, *paths).collect()), key=str)
