@@ -35,7 +35,7 @@ from casework.sources.sinks import work_dir
 from casework.sources.tables import read_table
 
 #: Bytes of text in a block.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 
 #: How the byte-level vocabulary cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
