@@ -5,18 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-TABLES = [
-    "case_documents",
-    "compensation_history",
-    "feedback_history",
-    "booking_history",
-    "ticket_history",
-    "extract_settings",
-]
-
 
 def norm(v):
     if isinstance(v, bool) or v is None:
@@ -41,8 +33,8 @@ def norm(v):
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    for table in Path(tables_dir).glob("*.parquet"):
+        con.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
