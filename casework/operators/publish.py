@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import rules as R
-from casework.functions.text import iso_timestamp, row_key
+from casework.functions.text import iso_timestamp, parse_utc, row_key
 from casework.operators import entities as E
 from casework.operators import joins as J
+from casework.operators.overrides import OVERRIDES, digits, newest_overrides
 
 DEFAULT_SOURCE_TAG = "CARE"
 CHANNEL = "Care"
@@ -267,9 +268,10 @@ def published_detail(wide: DataFrame, tag: str = DEFAULT_SOURCE_TAG) -> DataFram
 
 
 def publish_layout(tag: str) -> list[Column]:
+    """The 45 published columns; ``own_`` columns are what paying partners override."""
     c = F.col
     created = iso_timestamp("case_crtd_ts")
-    amount = R.compensation_amount("comp_typ_ds", "comp_amt", F.lit(""), "gift_bskt_val_txt")
+    amount = R.compensation_amount("comp_typ_ds", "comp_amt", digits(c("own_qty_nb")), "gift_bskt_val_txt")
     return [
         published_row_key("pcid", created, "sfdc_comp_typ_id", tag).alias("tbl_row_id"),
         c("pcid"),
@@ -282,8 +284,8 @@ def publish_layout(tag: str) -> list[Column]:
         c("frst_nm").alias("cust_frst_nm"),
         c("mid_nm").alias("cust_mid_nm"),
         c("lst_nm").alias("cust_lst_nm"),
-        R.loyalty_carrier("comp_typ_ds", "loyaltymemberid", None).alias("comp_evt_loy_pgm_crr_cd"),
-        R.loyalty_account("comp_typ_ds", "loyaltymemberid", None).alias("comp_evt_loy_pgm_acct_id"),
+        R.loyalty_carrier("comp_typ_ds", "loyaltymemberid", "own_fb_nb").alias("comp_evt_loy_pgm_crr_cd"),
+        R.loyalty_account("comp_typ_ds", "loyaltymemberid", "own_fb_nb").alias("comp_evt_loy_pgm_acct_id"),
         c("acct_email_adr").alias("comp_evt_email_adr"),
         c("ph_nb").alias("comp_evt_ph_nb"),
         c("mlng_str_adr").alias("comp_evt_gphc_adr_ln_1_txt"),
@@ -298,14 +300,14 @@ def publish_layout(tag: str) -> list[Column]:
         blank("prmo_nm"),
         blank("wavr_cd"),
         R.compensation_type("comp_typ_ds").alias("comp_typ_cd"),
-        R.fulfilment_status("comp_typ_ds", "comp_stt_cd", "tkdc_nb").alias("comp_stt_typ_cd"),
-        R.status_timestamp("comp_typ_lst_mdfd_ts").alias("comp_stt_lts"),
+        R.fulfilment_status("comp_typ_ds", "comp_stt_cd", "tkdc_nb", c("own_comp_stt_typ_cd")).alias("comp_stt_typ_cd"),
+        R.status_timestamp(parse_utc("comp_typ_lst_mdfd_ts"), c("own_comp_stt_lts")).alias("comp_stt_lts"),
         amount.alias("comp_amt"),
-        R.compensation_currency("comp_typ_ds", "curr_cd_txt").alias("comp_curr_cd"),
+        R.compensation_currency("comp_typ_ds", "curr_cd_txt", c("own_comp_curr_cd")).alias("comp_curr_cd"),
         R.compensation_miles("comp_typ_ds", "sm_val_nb").alias("comp_mi_ct"),
         c("case_nb").alias("chnl_case_nb"),
         R.voucher_number("comp_typ_ds", "uuid_txt").alias("emd_tkt_doc_nb"),
-        R.transaction_reference("comp_typ_ds", F.lit(""), "uuid_txt").alias("trns_rfrn_cd"),
+        R.transaction_reference("comp_typ_ds", F.coalesce("own_chk_nb", F.lit("")), "uuid_txt").alias("trns_rfrn_cd"),
         blank("comp_dlry_meth_typ_cd"),
         blank("comp_dlry_uts"),
         blank("opas_crr_cd"),
@@ -319,15 +321,22 @@ def publish_layout(tag: str) -> list[Column]:
     ]
 
 
-def publish_compensation_events(j3: DataFrame, bookings: DataFrame, tag: str = DEFAULT_SOURCE_TAG) -> DataFrame:
+def publish_compensation_events(j3: DataFrame, bookings: DataFrame, overrides: DataFrame | None = None, tag: str = DEFAULT_SOURCE_TAG) -> DataFrame:
     """Distinct compensation events (45 columns), one per case, award value, recipient and booking.
 
+    ``overrides`` are paying partners' messages about the awards; their newest word on status, its time,
+    currency, quantity, check number and miles account wins over the case files.
+
     Built from the recipient stage plus only the booking locator, never from
     the full wide product: a left join never removes a left row, so this
     equals the same projection of the wide view.
     """
     locators = bookings.select("case_sfdc_case_id", "pnr_rec_locr_id").distinct()
     j = j3.join(locators, "case_sfdc_case_id", "left")
+    if overrides is None:
+        j = j.select("*", *(F.lit(None).cast("timestamp" if f == "comp_stt_lts" else "string").alias(f"own_{f}") for f in OVERRIDES))
+    else:
+        j = j.join(newest_overrides(overrides), "sfdc_comp_typ_id", "left")
     return j.select(*publish_layout(tag)).distinct()
 
 

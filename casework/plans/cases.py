@@ -6,7 +6,7 @@ schema), so the JSON parser skips the rest of every body.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators import entities as E
@@ -15,7 +15,7 @@ from casework.operators import publish as P
 from casework.sources import sinks
 from casework.sources.documents import case_objects, invalid_case_files as _invalid
 from casework.schema import CUSTOMER_CASE
-from casework.sources.tables import read_case_files
+from casework.sources.tables import read_case_files, read_optional_table, read_table
 
 OWNER = ["persistentCustomerId", "customerAgent"]
 CASE_KEYS = ["customerCaseAgent", "caseNum"]
@@ -187,9 +187,33 @@ def published_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_compensation_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct published compensation events (45 columns) with all business rules."""
+    """Distinct published compensation events (45 columns) with all business rules and partners' overrides."""
     objs = staged_objects(spark, tables_dir, "publish-objects")
-    return P.publish_compensation_events(J.recipient_stage(objs), E.case_bookings(objs))
+    overrides = read_optional_table(spark, tables_dir, "case_award_overrides")
+    return P.publish_compensation_events(J.recipient_stage(objs), E.case_bookings(objs), overrides)
+
+
+def published_event_changes(spark: SparkSession, tables_dir: str, published_at: str = "2025-07-01T00:00:00Z") -> DataFrame:
+    """What a publish of everything changes for consumers that hold the events as of ``published_at``.
+
+    An event that only the new publish has is an ``insert``, one that only the old had a ``delete``, so an
+    altered event gives both.  Events are compared in all their columns by one aggregation.
+    """
+    before = F.lit(published_at).cast("timestamp")
+    path = sinks.work_dir(spark, "changed-objects")
+    objects(spark, tables_dir, None, WIDE_CASE_FIELDS, keep=("doc_seq", "arrived_ts")).write.parquet(path)
+    overrides = read_table(spark, tables_dir, "case_award_overrides")
+
+    def publish(files: Column, messages: Column, side: int) -> DataFrame:
+        objs = spark.read.parquet(path).where(files)
+        events = P.publish_compensation_events(J.recipient_stage(objs), E.case_bookings(objs), overrides.where(messages))
+        return events.withColumn("side", F.lit(side))
+
+    old = publish(F.col("arrived_ts") < before, F.col("received_ts") < before, -1)
+    both = old.unionByName(publish(F.lit(True), F.lit(True), 1))
+    columns = [c for c in both.columns if c != "side"]
+    changed = both.groupBy(*columns).agg(F.sum("side").alias("side")).where("side <> 0")
+    return changed.select(F.when(F.col("side") > 0, "insert").otherwise("delete").alias("change"), *columns)
 
 
 def curated_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,41 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.functions import rules as R
-from casework.functions.text import none_label, parse_utc, strip_leading_zeros, trim_upper
+from casework.functions.text import none_label, parse_utc, strip_leading_zeros, trim_upper, utc_month
+from casework.operators import entities as E
 from casework.operators.latest import latest_by
+from casework.operators.overrides import SETTLED_FROM, newest_overrides, newest_values, settlement
+from casework.operators.timeline import max_before
 from casework.operators.versions import version_order
 from casework.plans.cases import objects
 from casework.sources.tables import read_table
 
 
-def newest_values(history: DataFrame, columns: list[str]) -> DataFrame:
-    """Per award, each column's greatest non-null value among the rows last modified latest, or all if none has a time."""
-    kept = F.col("comp_lst_mdfd_ts").eqNullSafe(F.col("latest"))
-    latest = history.groupBy("sfdc_comp_typ_id").agg(F.max("comp_lst_mdfd_ts").alias("latest"))
-    rows = history.select("sfdc_comp_typ_id", "comp_lst_mdfd_ts", *columns).join(latest, "sfdc_comp_typ_id").where(kept)
-    return rows.groupBy("sfdc_comp_typ_id").agg(F.max("comp_lst_mdfd_ts").alias("comp_lst_mdfd_ts"), *(F.max(c).alias(c) for c in columns))
-
-
 def award_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every award's state, time, amount, currency and loyalty account, partners' overrides first."""
-    history = read_table(spark, tables_dir, "compensation_history")
-    columns = ["comp_typ_ds", "comp_stt_cd", "comp_amt", "curr_cd_txt", "qty_nb", "tkdc_nb", "gift_bskt_msg_txt"]
-    overrides = read_table(spark, tables_dir, "award_overrides")
-    fields = ["comp_stt_typ_cd", "comp_stt_lts", "comp_curr_cd", "qty_nb", "fb_nb"]
-    newest = [F.max_by(f, F.when(F.col(f).isNotNull(), F.col("override_id"))).alias(f"own_{f}") for f in fields]
-    own = overrides.groupBy("sfdc_comp_typ_id").agg(*newest)
-    rows = newest_values(history, columns).join(own, "sfdc_comp_typ_id", "left")
-    digits = F.trim(F.coalesce("own_qty_nb", "qty_nb"))
-    quantity = F.when(digits.rlike(r"\A[0-9]+\z"), digits)
-    return rows.select(
-        "sfdc_comp_typ_id",
-        R.fulfilment_status("comp_typ_ds", "comp_stt_cd", "tkdc_nb", F.col("own_comp_stt_typ_cd")).alias("comp_stt_typ_cd"),
-        R.status_timestamp("comp_lst_mdfd_ts", F.col("own_comp_stt_lts")).alias("comp_stt_lts"),
-        R.compensation_amount("comp_typ_ds", "comp_amt", quantity, "gift_bskt_msg_txt").alias("comp_amt"),
-        R.compensation_currency("comp_typ_ds", "curr_cd_txt", F.col("own_comp_curr_cd")).alias("comp_curr_cd"),
-        F.when(F.col("comp_typ_ds") == "Flying Blue Miles", F.col("own_fb_nb")).alias("loyalty_acct_id"),
+    awards = newest_values(read_table(spark, tables_dir, "compensation_history"), SETTLED_FROM)
+    own = newest_overrides(read_table(spark, tables_dir, "award_overrides"))
+    return awards.join(own, "sfdc_comp_typ_id", "left").select("sfdc_comp_typ_id", *(c.alias(name) for name, c in settlement().items()))
+
+
+def award_recipient_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every award with what case files had said about its recipient by the time it was made.
+
+    An account's newest earlier version is found in (account, month) windows with a summary per month,
+    so that an account with very many awards is spread over tasks.
+    """
+    history = read_table(spark, tables_dir, "compensation_history", ["sfdc_comp_typ_id", "comp_typ_acct_nb", "comp_crtd_ts", "comp_lst_mdfd_ts"])
+    awards = newest_values(history, ["comp_typ_acct_nb"], F.min("comp_crtd_ts").alias("awarded_ts")).drop("comp_lst_mdfd_ts")
+
+    paths = {**E.OWNER_FIELDS, **E.CUSTOMER_FIELDS}
+    fields = {name: paths[name] for name in ("pcid", "frst_nm", "lst_nm", "acct_email_adr", "ph_nb", "frd_ind", "excsv_comp_ind")}
+    customer = sorted({path.split(".")[0] for path in fields.values()} | {"customerAgent"})
+    found = objects(spark, tables_dir, customer, ["customerCaseAgent"])
+    versions = found.select(
+        F.col("customer.customerAgent.recordId").alias("comp_typ_acct_nb"),
+        parse_utc(F.col("customer_case.customerCaseAgent.recordLastUpdatedUtcTs")).alias("valid_from"),
+        "doc_seq",
+        (-F.col("elem_pos")).alias("first_of_file"),
+        *E.fields("customer", fields),
+    ).where("comp_typ_acct_nb is not null and valid_from is not null")
+
+    # At one instant a version comes before an award.
+    version = F.struct("valid_from", "doc_seq", "first_of_file", *fields)
+    events = versions.select("comp_typ_acct_nb", F.col("valid_from").alias("at"), F.lit(0).alias("is_award"), version.alias("version")).unionByName(
+        awards.where("comp_typ_acct_nb is not null").select(
+            "comp_typ_acct_nb", F.col("awarded_ts").alias("at"), F.lit(1).alias("is_award"), "sfdc_comp_typ_id"
+        ),
+        allowMissingColumns=True,
     )
+    known = max_before(events, "comp_typ_acct_nb", utc_month("at"), [F.col("at"), F.col("is_award")], F.col("version")).where("is_award = 1")
+    rows = known.select("sfdc_comp_typ_id", "comp_typ_acct_nb", F.col("at").alias("awarded_ts"), F.col("before.valid_from"), *(F.col(f"before.{x}") for x in fields))
+    return rows.unionByName(awards.where("comp_typ_acct_nb is null"), allowMissingColumns=True)
 
 
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casework.functions import rules as R
 from casework.operators import awards as A
 from casework.operators import feedback as FB
+from casework.operators import publish as P
+from casework.operators.overrides import SETTLED_FROM, newest_overrides, newest_values, settlement
 from casework.sources import sinks
 from casework.sources.tables import read_table, table_path
 
@@ -26,6 +29,12 @@ FEEDBACK_EXTRACT_COLUMNS = [
     "scheduleddestinationairportcode",
 ]
 
+HISTORY_EVENT_COLUMNS = [
+    "comp_evt_id", "sfdc_pnr_id", "pcid", "chnl_case_nb", "comp_rsn_txt", "comp_typ_cd", "comp_stt_typ_cd", "comp_stt_lts",
+    "comp_amt", "comp_curr_cd", "comp_mi_ct", "rec_locr_id", "comp_flt_legs",
+]
+
+
 def history(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Scan the award history extract, keeping only ``columns`` when given."""
     return read_table(spark, tables_dir, "compensation_history", columns)
@@ -205,6 +214,32 @@ def padded_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return configured_extract_query(spark, tables_dir, "query5")
 
 
+def publish_history_events(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every award of the history, once for each booking of its case, replacing the table at ``target``."""
+    columns = ["pcid", "sfdc_case_id", "case_nb", "comp_rsn_txt", "sm_val_nb", *SETTLED_FROM]
+    awards = newest_values(history(spark, tables_dir), columns).join(
+        newest_overrides(read_table(spark, tables_dir, "award_overrides")), "sfdc_comp_typ_id", "left"
+    )
+    settled = settlement()
+    events = awards.select(
+        P.event_id("sfdc_comp_typ_id", P.DEFAULT_SOURCE_TAG).alias("comp_evt_id"),
+        "sfdc_case_id",
+        "pcid",
+        F.col("case_nb").alias("chnl_case_nb"),
+        R.reason_category("comp_rsn_txt").alias("comp_rsn_txt"),
+        R.compensation_type("comp_typ_ds").alias("comp_typ_cd"),
+        *(settled[name].alias(name) for name in ("comp_stt_typ_cd", "comp_stt_lts", "comp_amt", "comp_curr_cd")),
+        R.compensation_miles("comp_typ_ds", "sm_val_nb").alias("comp_mi_ct"),
+    )
+    bookings = read_table(spark, tables_dir, "booking_history", ["sfdc_case_id", "sfdc_pnr_id", "pnr_rec_locr_id"]).distinct()
+    legs = FB.rollup_flight_legs(feedback(spark, tables_dir, FEEDBACK_EXTRACT_COLUMNS).where("sfdc_case_id is not null"))
+    legs = legs.select(F.col("fl_sfdc_case_id").alias("sfdc_case_id"), F.col("compensationflightlegs_str").alias("comp_flt_legs"))
+    rows = events.join(bookings, "sfdc_case_id", "left").join(legs, "sfdc_case_id", "left")
+    path = target or sinks.work_dir(spark, "published-history")
+    sinks.overwrite_table(rows.withColumnRenamed("pnr_rec_locr_id", "rec_locr_id"), path, HISTORY_EVENT_COLUMNS)
+    return spark.read.orc(path)
+
+
 def rollup_legs(spark: SparkSession, staged_feedback: DataFrame, target: str) -> DataFrame:
     """Roll staged feedback legs up per case and overwrite the leg table at ``target``."""
     sinks.overwrite_table(FB.rollup_flight_legs(staged_feedback), target, ["fl_sfdc_case_id", "compensationflightlegs_str"])

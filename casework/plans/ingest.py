@@ -25,7 +25,7 @@ from casework.operators import joins as J
 from casework.operators import publish as P
 from casework.sources import sinks
 from casework.sources.documents import explode_case_objects, parse_case_files
-from casework.sources.tables import read_case_files
+from casework.sources.tables import read_case_files, read_optional_table
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,13 @@ class IngestTargets:
         )
 
 
-def ingest_files(spark: SparkSession, files: DataFrame, targets: IngestTargets, tag: str = P.DEFAULT_SOURCE_TAG) -> bool:
-    """Run the ingest over ``files`` (doc_seq, file_name, arrived_ts, body); True when targets were loaded."""
+def ingest_files(
+    spark: SparkSession, files: DataFrame, targets: IngestTargets, overrides: DataFrame | None = None, tag: str = P.DEFAULT_SOURCE_TAG
+) -> bool:
+    """Run the ingest over ``files`` (doc_seq, file_name, arrived_ts, body); True when targets were loaded.
+
+    ``overrides`` are paying partners' messages about the files' awards.
+    """
     parse_case_files(files).write.mode("overwrite").parquet(targets.staged_files)
     parsed = spark.read.parquet(targets.staged_files)
     sinks.write_quarantine(parsed.where(~F.col("valid")).select("doc_seq", "file_name", "arrived_ts"), targets.quarantine)
@@ -75,24 +80,25 @@ def ingest_files(spark: SparkSession, files: DataFrame, targets: IngestTargets,
         (P.curated_bookings(objs), targets.curated_bookings),
         (P.curated_tickets(objs), targets.curated_tickets),
         (P.curated_feedback(objs), targets.curated_feedback),
-        (P.publish_compensation_events(j3, bookings, tag), targets.published),
+        (P.publish_compensation_events(j3, bookings, overrides, tag), targets.published),
     ]
     for df, path in loads:
         sinks.overwrite_table(df, path, df.columns, fmt="orc")
     return True
 
 
-def ingest_json_files(spark: SparkSession, path: str, targets: IngestTargets) -> bool:
+def ingest_json_files(spark: SparkSession, path: str, targets: IngestTargets, overrides: DataFrame | None = None) -> bool:
     """Ingest landed JSON files (one document or array per file) from ``path``."""
     from casework.sources.tables import read_json_case_files
 
-    return ingest_files(spark, read_json_case_files(spark, path), targets)
+    return ingest_files(spark, read_json_case_files(spark, path), targets, overrides)
 
 
 def ingest_case_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the case-file table; returns the published compensation events (empty if gated)."""
     targets = IngestTargets.under(out_dir or sinks.work_dir(spark, "ingest"))
-    loaded = ingest_files(spark, read_case_files(spark, tables_dir), targets)
+    overrides = read_optional_table(spark, tables_dir, "case_award_overrides")
+    loaded = ingest_files(spark, read_case_files(spark, tables_dir), targets, overrides)
     if not loaded:
         objs = explode_case_objects(spark.read.parquet(targets.staged_files), keep=("doc_seq", "file_name"))
         return P.publish_compensation_events(J.recipient_stage(objs), E.case_bookings(objs)).limit(0)

@@ -118,7 +118,17 @@ books AS (
          b->>'$.recordLocatorId' AS pnr_rec_locr_id
   FROM bk WHERE json_type(b) <> 'NULL'
 ),
-locators AS (SELECT DISTINCT b_case, pnr_rec_locr_id FROM books)
+locators AS (SELECT DISTINCT b_case, pnr_rec_locr_id FROM books),
+own AS (
+  SELECT sfdc_comp_typ_id AS o_id,
+         arg_max(comp_stt_typ_cd, override_id) FILTER (WHERE comp_stt_typ_cd IS NOT NULL) AS own_stt,
+         arg_max(comp_stt_lts, override_id) FILTER (WHERE comp_stt_lts IS NOT NULL) AS own_lts,
+         arg_max(comp_curr_cd, override_id) FILTER (WHERE comp_curr_cd IS NOT NULL) AS own_curr,
+         trim(arg_max(qty_nb, override_id) FILTER (WHERE qty_nb IS NOT NULL)) AS own_qty,
+         arg_max(chk_nb, override_id) FILTER (WHERE chk_nb IS NOT NULL) AS own_chk,
+         arg_max(fb_nb, override_id) FILTER (WHERE fb_nb IS NOT NULL) AS own_fb
+  FROM case_award_overrides GROUP BY sfdc_comp_typ_id
+)
 SELECT DISTINCT
   j3.pcid || '|' || strftime({{utc:j3.case_crtd_ts}}, '%Y-%m-%dT%H:%M:%S.%gZ') || '|' || 'CARE' || '|' || sfdc_comp_typ_id AS tbl_row_id,
   j3.pcid,
@@ -131,8 +141,9 @@ SELECT DISTINCT
   frst_nm AS cust_frst_nm,
   mid_nm AS cust_mid_nm,
   lst_nm AS cust_lst_nm,
-  CASE WHEN trim(comp_typ_ds) = 'SkyMiles' AND trim(loyaltymemberid) IS NOT NULL AND trim(loyaltymemberid) <> 'null' THEN 'DL' ELSE '' END AS comp_evt_loy_pgm_crr_cd,
-  CASE WHEN trim(comp_typ_ds) = 'SkyMiles' THEN loyaltymemberid WHEN trim(comp_typ_ds) = 'Flying Blue Miles' THEN NULL ELSE '' END AS comp_evt_loy_pgm_acct_id,
+  CASE WHEN trim(comp_typ_ds) = 'SkyMiles' AND trim(loyaltymemberid) IS NOT NULL AND trim(loyaltymemberid) <> 'null' THEN 'DL'
+       WHEN trim(comp_typ_ds) = 'Flying Blue Miles' AND trim(own_fb) <> 'null' THEN 'AF' ELSE '' END AS comp_evt_loy_pgm_crr_cd,
+  CASE WHEN trim(comp_typ_ds) = 'SkyMiles' THEN loyaltymemberid WHEN trim(comp_typ_ds) = 'Flying Blue Miles' THEN own_fb ELSE '' END AS comp_evt_loy_pgm_acct_id,
   acct_email_adr AS comp_evt_email_adr,
   ph_nb AS comp_evt_ph_nb,
   mlng_str_adr AS comp_evt_gphc_adr_ln_1_txt,
@@ -173,23 +184,26 @@ SELECT DISTINCT
       WHEN comp_typ_ds = 'SkyMiles' THEN 'Sky Miles'
       ELSE comp_typ_ds END AS comp_typ_cd,
   CASE
+      WHEN own_stt IS NOT NULL THEN own_stt
       WHEN comp_stt_cd = 'Completed' AND ((comp_typ_ds = 'Check' AND tkdc_nb IS NOT NULL) OR comp_typ_ds IN ('Gift Basket', 'Inflight Coupons', 'Sky Club Pass')) THEN 'FULFILLED'
       WHEN comp_stt_cd = 'Failed' AND comp_typ_ds IN ('Wire Transfer', 'Gift Basket', 'Refunds', 'Check', 'Inflight Coupons', 'Sky Club Pass') THEN 'REJECTED'
       WHEN comp_stt_cd = 'Void' AND comp_typ_ds IN ('Wire Transfer', 'Refunds', 'Check') THEN 'VOIDED'
       ELSE 'REQUESTED' END AS comp_stt_typ_cd,
-  comp_typ_lst_mdfd_ts AS comp_stt_lts,
+  coalesce(own_lts, timezone('UTC', {{utc:comp_typ_lst_mdfd_ts}})) AS comp_stt_lts,
   CASE
-      WHEN comp_typ_ds IN ('Inflight Coupons', 'Sky Club Pass') THEN CAST(0 AS DECIMAL(18,2))
+      WHEN comp_typ_ds IN ('Inflight Coupons', 'Sky Club Pass')
+        THEN CASE WHEN regexp_full_match(own_qty, '[0-9]+') THEN CAST(own_qty AS DECIMAL(18,2)) ELSE 0 END * CASE comp_typ_ds WHEN 'Sky Club Pass' THEN 50 ELSE 10 END
       WHEN comp_typ_ds = 'Gift Basket' THEN TRY_CAST(trim(gift_bskt_val_txt) AS DECIMAL(18,2))
       ELSE comp_amt END AS comp_amt,
   CASE
+      WHEN own_curr IS NOT NULL THEN own_curr
       WHEN comp_typ_ds IN ('Gift Basket', 'Delta Choices', 'Gift Card') THEN ''
       WHEN comp_typ_ds = 'International Payment' THEN 'USD'
       ELSE curr_cd_txt END AS comp_curr_cd,
   CASE WHEN trim(comp_typ_ds) = 'SkyMiles' OR comp_typ_ds = 'Flying Blue Miles' THEN sm_val_nb END AS comp_mi_ct,
   case_nb AS chnl_case_nb,
   CASE WHEN comp_typ_ds = 'ECV' THEN uuid_txt ELSE '' END AS emd_tkt_doc_nb,
-  CASE WHEN comp_typ_ds = 'Check' THEN '' WHEN comp_typ_ds = 'Delta Choices' THEN uuid_txt END AS trns_rfrn_cd,
+  CASE WHEN comp_typ_ds = 'Check' THEN coalesce(own_chk, '') WHEN comp_typ_ds = 'Delta Choices' THEN uuid_txt END AS trns_rfrn_cd,
   '' AS comp_dlry_meth_typ_cd,
   '' AS comp_dlry_uts,
   '' AS opas_crr_cd,
@@ -200,4 +214,4 @@ SELECT DISTINCT
   '' AS tkt_doc_nb,
   '' AS tkt_doc_iss_dt,
   '' AS comp_flt_legs
-FROM j3 LEFT JOIN locators ON j3.case_sfdc_case_id = locators.b_case
+FROM j3 LEFT JOIN locators ON j3.case_sfdc_case_id = locators.b_case LEFT JOIN own ON j3.sfdc_comp_typ_id = own.o_id

@@ -108,6 +108,16 @@ def key_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def touched_buckets(updates: DataFrame) -> list[int]:
+    """The bucket numbers of keyed updates: at most as many as there are buckets."""
+    return [row[0] for row in updates.select("key_bucket").distinct().collect()]
+
+
+def in_buckets(table: DataFrame, numbers: list[int]) -> DataFrame:
+    """The rows of some buckets; stating their numbers lets Spark skip the other buckets' files."""
+    return table.where(F.col("key_bucket").isin(numbers))
+
+
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -147,8 +157,7 @@ def merge_by_key(
     else:
         # The updates feed three branches below; materialise them once instead of recomputing.
         upd = upd.checkpoint(eager=True)
-        touched = upd.select("key_bucket").distinct()
-        old = current.join(touched, "key_bucket", "left_semi").select(*upd.columns)
+        old = in_buckets(current, touched_buckets(upd)).select(*upd.columns)
         if combine is None:
             old = old.join(upd.select(key).distinct(), key, "left_anti")
         merged_in = old.unionByName(upd)
@@ -184,6 +193,6 @@ def merge_versions(
     merge_by_key(spark, versions, log_path, key, lambda rows: rows.distinct(), buckets)
     touched = versions.select(key).distinct()
     log = read_keyed(spark, log_path, versions.withColumn("key_bucket", key_bucket(F.col(key), buckets)))
-    buckets_touched = touched.select(key_bucket(F.col(key), buckets).alias("key_bucket")).distinct()
-    mine = log.join(buckets_touched, "key_bucket", "left_semi").drop("key_bucket").join(touched, key, "left_semi")
+    numbers = touched_buckets(touched.select(key_bucket(F.col(key), buckets).alias("key_bucket")))
+    mine = in_buckets(log, numbers).drop("key_bucket").join(touched, key, "left_semi")
     merge_by_key(spark, summarize(mine), state_path, key, None, buckets)

@@ -7,6 +7,7 @@ applied later reach the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
+def read_optional_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """Scan an input table that a delivery may lack; None if it does."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def scan_table(spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
     """Read named columns of a catalog table."""
     return spark.table(name).select(*columns)

@@ -100,16 +100,18 @@ def test_case_resolution_times_within_rank_error(spark, sf_mid):
 
     cur = current_cases(objects(spark, sf_mid, ["persistentCustomerId"], reports.CASE_FIELDS)).collect()
     closed = defaultdict(list)
-    open_cases = defaultdict(int)
+    open_cases, closed_cases = defaultdict(int), defaultdict(int)
     for r in cur:
         kind = r["case_typ_nm"] or "(none)"
         if r["closed"] is None:
             open_cases[kind] += 1
-        elif r["created"] is not None and r["closed"] >= r["created"]:
+            continue
+        closed_cases[kind] += 1
+        if r["created"] is not None and r["closed"] >= r["created"]:  # others have no duration to rank
             closed[kind].append(round((r["closed"] - r["created"]).total_seconds() / 3600, 6))
     for r in reports.case_resolution_times(spark, sf_mid).collect():
         vals = closed[r["case_typ_nm"]]
-        assert r["closed_cases"] == len(vals) and r["open_cases"] == open_cases[r["case_typ_nm"]]
+        assert r["closed_cases"] == closed_cases[r["case_typ_nm"]] and r["open_cases"] == open_cases[r["case_typ_nm"]]
         if vals:
             assert rank_ok(vals, 0.5, round(r["p50_hours"], 6), len(vals))
             assert rank_ok(vals, 0.9, round(r["p90_hours"], 6), len(vals))

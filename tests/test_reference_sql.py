@@ -2,10 +2,10 @@
 
 import pytest
 
-from casework.plans import cases, history, ingest, reference_sql, reports, streams, versions
+from casework.plans import cases, customers, history, ingest, reference_sql, reports, streams, versions
 from tests.compare import diff, duckdb_rows, spark_rows
 
-MODULES = [cases, history, versions, streams, ingest, reports]
+MODULES = [cases, customers, history, versions, streams, ingest, reports]
 SQL = reference_sql.reference_sql()
 
 
