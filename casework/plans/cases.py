@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from casework.operators import entities as E
 from casework.operators import joins as J
 from casework.operators import publish as P
+from casework.operators.fields import field_inventory
 from casework.sources import sinks
-from casework.sources.documents import case_objects, invalid_case_files as _invalid
-from casework.schema import CUSTOMER_CASE
+from casework.schema import CUSTOMER_CASE, document_schema
+from casework.sources.documents import body_is_valid, case_objects, invalid_case_files as _invalid
 from casework.sources.tables import read_case_files, read_optional_table, read_table
 
 OWNER = ["persistentCustomerId", "customerAgent"]
@@ -69,6 +70,12 @@ def invalid_case_files(spark: SparkSession, tables_dir: str, quarantine_dir: str
     return spark.read.parquet(target)
 
 
+def case_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that valid case files carry, with its JSON types and whether the ingest declares it."""
+    files = read_case_files(spark, tables_dir, ["doc_seq", "body"])
+    return field_inventory(files.where(body_is_valid(F.col("body"))), document_schema())
+
+
 def compensation_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: whether any case object carries an award element, the ingest's batch gate."""
     return E.has_compensation(objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseCompensation"]))

@@ -53,3 +53,14 @@ def streaming_case_state(spark: SparkSession, tables_dir: str, out_dir: str | No
     base = out_dir or sinks.work_dir(spark, "case-state-stream")
     S.run_to_end(S.start_case_state(_stream(spark, tables_dir, files_per_batch), f"{base}/cases", f"{base}/checkpoint"))
     return sinks.read_keyed(spark, f"{base}/cases", S.latest_case_versions(_files(spark, tables_dir))).select("case_sfdc_case_id", "doc_seq", "version_ts", "case_stt_nm")
+
+
+def overdue_award_alarms(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """One alarm per award that was still open 30 days after its creation, from the stream of award versions."""
+    base = out_dir or sinks.work_dir(spark, "award-progress")
+    history = read_table(spark, tables_dir, "compensation_history", ["sfdc_comp_typ_id", "comp_crtd_ts", "comp_lst_mdfd_ts", "comp_stt_cd"])
+    reader = spark.readStream.schema(history.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    S.run_to_end(S.start_award_progress(reader.parquet(f"{tables_dir}/compensation_history.parque[t]"), f"{base}/awards", f"{base}/checkpoint"))
+    return S.overdue_awards(sinks.read_keyed(spark, f"{base}/awards", S.award_progress(history)))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casework.functions.text import trim_upper
 from casework.operators import versions as V
 from casework.schema import CASE_FILE_COLUMNS
 from casework.sources import sinks
@@ -178,3 +179,45 @@ def start_case_state(stream: DataFrame, state_dir: str, checkpoint: str, availab
         sinks.merge_by_key(batch.sparkSession, latest_case_versions(batch), state_dir, "case_sfdc_case_id", combine_case_versions)
 
     return _writer(stream, checkpoint, available_now).foreachBatch(load).start()
+
+
+# ------------------------------------------------------------ overdue awards
+
+CLOSED = ("COMPLETED", "FAILED", "VOID")
+
+
+def award_progress(history: DataFrame) -> DataFrame:
+    """Per award: when it was created and first closed, and the distinct times and statuses of its versions."""
+    status = trim_upper("comp_stt_cd")
+    return history.groupBy("sfdc_comp_typ_id").agg(
+        F.min("comp_crtd_ts").alias("created"),
+        F.min(F.when(status.isin(*CLOSED), F.col("comp_lst_mdfd_ts"))).alias("closed"),
+        F.array_sort(F.collect_set(F.struct(F.col("comp_lst_mdfd_ts").alias("changed"), status.alias("status")))).alias("seen"),
+    )
+
+
+def combine_progress(rows: DataFrame) -> DataFrame:
+    seen = F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen"))))
+    return rows.groupBy("sfdc_comp_typ_id").agg(F.min("created").alias("created"), F.min("closed").alias("closed"), seen.alias("seen"))
+
+
+def start_award_progress(stream: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every award's progress while its versions stream in, in any order.
+
+    Merging the same versions again changes nothing, so a batch that is replayed after a restart neither
+    loses nor repeats an alarm.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        sinks.merge_by_key(batch.sparkSession, award_progress(batch), state_dir, "sfdc_comp_typ_id", combine_progress)
+
+    return _writer(stream, checkpoint, available_now).foreachBatch(load).start()
+
+
+def overdue_awards(progress: DataFrame, hours: int = 720) -> DataFrame:
+    """One alarm for each award that was still open ``hours`` after its creation, by the newest time seen in any award."""
+    now = progress.agg(F.max(F.element_at("seen", -1)["changed"])).first()[0]
+    due = progress.withColumn("alarm_ts", F.col("created") + F.make_dt_interval(hours=F.lit(hours)))
+    late = due.where((F.col("alarm_ts") <= F.lit(now).cast("timestamp")) & (F.col("closed").isNull() | (F.col("closed") > F.col("alarm_ts"))))
+    before = F.array_max(F.filter("seen", lambda x: x["changed"] <= F.col("alarm_ts")))
+    return late.select("sfdc_comp_typ_id", "alarm_ts", before["status"].alias("status"))
