@@ -1,9 +1,13 @@
 """Find passages of benchmark items in training documents, edited ones too.
 
-Short word n-grams of the items serve as seeds.  A passage of a document is
-joined to every item that it shares a seed with, since an edited copy may have
-kept any of them, and Smith-Waterman alignment of the words tells how much of the
-item the passage has, in order and with few edits.
+Short word n-grams of the items serve as seeds.  A seed weighs the less, the more
+items have it: a phrase that all items use says nothing about which one a text
+copies, while copies of an item in the documents don't make its seeds weigh less.
+A copy is expected to keep a tenth of its item's weight.  Seeds that couldn't bring
+that much together, even all at once, are left out, the commonest first; a passage
+of a document is joined to every item that it shares one of the others with.
+Smith-Waterman alignment of the words then tells how much of the item the passage
+has, in order and with few edits.
 
 Only a bit table of fixed size, which most other n-grams fail, and the length
 of the longest item go to all tasks; seeds and passages meet in joins.
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.llm.blocks import slices
@@ -26,6 +30,8 @@ from casework.sources.tables import read_table
 SEED_WORDS = 3
 #: The least share of an item's best alignment score that counts as a leak.
 SIMILARITY = 0.5
+#: The share of an item's seeds, by weight, that a copy is expected to keep.
+KEPT = 0.1
 _MATCH, _MISS, _GAP = 2, -1, -1
 _SIEVE_WORDS = 1 << 18
 #: Cells of an alignment table row that are filled at once.
@@ -51,6 +57,16 @@ def _item_words(items: DataFrame, seed_words: int) -> DataFrame:
     return items.mapInArrow(read, "item long, words array<long>, seeds array<long>")
 
 
+def rare_seeds(item_seeds: DataFrame, kept: float = KEPT) -> DataFrame:
+    """The (item, seed) rows without each item's commonest seeds, whose weight together is less than ``kept`` of all."""
+    items = item_seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items"))
+    own = Window.partitionBy("item")
+    weight = 1 / F.col("items")
+    upto = F.sum(weight).over(own.orderBy(F.desc("items"), "seed").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    weighed = item_seeds.join(items, "seed").select("item", "seed", upto.alias("upto"), F.sum(weight).over(own).alias("whole"))
+    return weighed.where(F.col("upto") >= kept * F.col("whole")).select("item", "seed")
+
+
 def _sieve(seeds: DataFrame) -> np.ndarray:
     """A bit table of fixed size with a bit for each seed."""
     bit = F.col("seed").bitwiseAND((_SIEVE_WORDS << 6) - 1)
@@ -132,7 +148,7 @@ def leaks(
     Returns doc, item, similarity (the alignment's score as a share of the item's with itself) and
     last_word (the place in the document where the aligned passage ends).  Words are compared in
     lower case without ASCII punctuation.  A passage without ``seed_words`` words in a row from an item
-    doesn't match it; null texts and shorter items match nothing.  Repeated documents or items give one row.  Other columns are ignored.
+    doesn't match it, so one where every third word was changed is missed; null texts and shorter items match nothing.  Repeated documents or items give one row.  Other columns are ignored.
     """
     spark = docs.sparkSession
     binary = F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")
@@ -140,7 +156,7 @@ def leaks(
     items = _item_words(items.select(F.col(item_column).cast("long").alias("item"), binary).distinct(), seed_words)
     work_dir(spark, "leaks")  # makes sure that the session has a checkpoint folder
     items = items.where(F.size("seeds") > 0).checkpoint()
-    item_seeds = items.select("item", F.explode("seeds").alias("seed")).distinct()
+    item_seeds = rare_seeds(items.select("item", F.explode("seeds").alias("seed")).distinct()).checkpoint()
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
     staged = work_dir(spark, "passages")
     _passages(docs, _sieve(item_seeds), longest, seed_words).write.parquet(staged)

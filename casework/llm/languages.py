@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,11 @@ def _runs(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return found[inside], np.concatenate(([0], np.cumsum(inside)))[np.minimum(offsets, len(inside))]
 
 
+#: Tasks whose counts may meet in the second step.
+_MET = 1000
+_COUNTED = "lang string, place int, counts binary"
+
+
 def codewords(languages: int) -> np.ndarray:
     """A codeword of +1 and -1 for each language, far from all others."""
     if languages < 3:
@@ -83,23 +89,28 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in slices(pa.Table.from_batches([batch]), "text"):
                 runs, starts = _runs(part["text"])
                 lang = np.repeat(part["lang"].to_numpy(), np.diff(starts))
-                names = sorted(set(part["lang"].to_pylist()))
-                counts = [squeeze(np.bincount(runs[lang == name], minlength=BUCKETS)) for name in names]
-                yield pa.record_batch({"lang": pa.array(names, pa.string()), "counts": pa.array(counts, pa.binary())})
+                for name in set(part["lang"].to_pylist()):
+                    total[name] = total.get(name, 0) + np.bincount(runs[lang == name], minlength=BUCKETS)
+        counts = [squeeze(x, "<i8") for x in total.values()]
+        place = pa.array([TaskContext.get().partitionId() % _MET] * len(total), pa.int32())
+        yield pa.record_batch({"lang": pa.array(list(total), pa.string()), "place": place, "counts": pa.array(counts, pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
         counts = np.zeros(BUCKETS, np.int64)
         for packed in table["counts"].to_pylist():
-            counts += unsqueeze(packed)
-        return pa.table({"lang": table["lang"].slice(0, 1), "counts": pa.array([counts.tobytes()], pa.binary())})
+            counts += unsqueeze(packed, "<i8")
+        return pa.table({"lang": table["lang"][:1], "place": table["place"][:1], "counts": pa.array([squeeze(counts, "<i8")], pa.binary())})
 
     labelled = docs.select(F.col(text).cast("binary").alias("text"), F.col(lang).alias("lang")).dropna()
-    found = labelled.mapInArrow(count, "lang string, counts binary").groupBy("lang").applyInArrow(add, "lang string, counts binary")
-    rows = sorted((row["lang"], np.frombuffer(row["counts"], np.int64)) for row in found.toLocalIterator())
+    # Each task sends one array for a language; they are added up in two steps, so that none gathers very many.
+    partly = labelled.mapInArrow(count, _COUNTED).groupBy("lang", "place").applyInArrow(add, _COUNTED)
+    found = partly.groupBy("lang").applyInArrow(add, _COUNTED)
+    rows = sorted((row["lang"], unsqueeze(row["counts"], "<i8")) for row in found.toLocalIterator())
     names, code = [name for name, _ in rows], codewords(len(rows))
     share = np.array([(counts + 0.5) / (counts + 0.5).sum() for _, counts in rows]).reshape(len(rows), BUCKETS)
     weights, trust = [], []

@@ -37,7 +37,8 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to each row; a null text counts as empty.
 
     n_dup_lines are lines with a word that equal an earlier line; n_repeat_words are words in
-    five-word windows that the text has twice or more.
+    five-word windows that the text has twice or more.  Columns named words, lines, hashes, windows,
+    sorted or starts don't stay: pack them into a struct.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     words = docs.withColumn("words", F.array_remove(F.split(whole, _SPACE), ""))

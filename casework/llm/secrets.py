@@ -90,7 +90,11 @@ def learn_randomness(samples: DataFrame) -> np.ndarray:
 
 
 def fixed_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the spans of each of PATTERNS, and the runs that the models look at; a null text is empty."""
+    """Add the spans of each of PATTERNS, and the runs that the models look at; a null text is empty.
+
+    Columns of ``docs`` that are named like an added one (see PATTERNS) or ``run``, ``matches``, ``pieces``
+    or ``values`` are replaced: pack what must stay into a struct.
+    """
     docs = docs.withColumn(text, F.coalesce(F.col(text), F.lit("")))
     for kind, (name, (pattern, group, least)) in enumerate(PATTERNS.items()):
         docs = _located(docs, text, name, pattern, group, least, kind)

@@ -6,8 +6,10 @@ import itertools
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -222,6 +224,34 @@ def test_edited_benchmark_passage_beside_an_exact_copy(spark):
     assert {r.doc: r.similarity for r in found.collect()} == {1: 1, 2: pytest.approx((2 * 29 - 9) / 76)}
 
 
+def test_phrase_of_all_items_brings_no_passages(spark):
+    phrase = "which of the following statements about this text is the most accurate one".split()
+    own = [[f"{chr(97 + i)}{k}" for k in range(25)] for i in range(20)]
+    seeds = [(i, " ".join(words[k : k + 3])) for i in range(20) for words in [phrase + own[i]] for k in range(len(words) - 2)]
+    kept = decontamination.rare_seeds(spark.createDataFrame(seeds, "item long, seed string")).collect()
+    shared = {" ".join(phrase[k : k + 3]) for k in range(len(phrase) - 2)}
+    assert not shared & {r.seed for r in kept}
+    assert len(kept) > 20 * 20
+
+
+@pytest.mark.parametrize("changed", [0.1, 0.2, 0.3])
+def test_recall_of_edited_copies_beside_exact_ones(spark, changed):
+    """Of the copies that align well enough, at least nine in ten are found, though every item begins alike."""
+    rng = random.Random(changed)
+    items = [[*"please choose the best answer to".split(), *(f"w{rng.randrange(3000)}" for _ in range(40))] for _ in range(60)]
+    docs, expected = [], set()
+    for i, item in enumerate(items):
+        for copy in range(4):
+            words = [f"x{rng.randrange(3000)}" if copy and rng.random() < changed else word for word in item]
+            keys = [np.array([zlib.crc32(w.encode()) for w in x]) for x in (words, item)]
+            if decontamination.align(keys[:1], keys[1:])[0][0] >= len(item):
+                expected.add((len(docs), i))
+            docs.append((len(docs), " ".join(["before"] * 9 + words + ["after"] * 9)))
+    found = decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string"))
+    found = {(r.doc, r.item) for r in found.collect()}
+    assert found <= expected and len(found) >= 0.9 * len(expected) and len(expected) > 100
+
+
 def test_archive_derivatives(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\n\r\n<script>no</script><p>Caf&eacute; <b>now</b><p>two<!-- > -->"
     record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nWARC-Target-URI: http://a.test/\r\nWARC-Payload-Digest: sha1:ABC\r\n\r\n" + http
