@@ -8,6 +8,7 @@ by low-cardinality dimensions with partial aggregation.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -201,10 +202,9 @@ def fulfilment_backlog(history: DataFrame, as_of: str = "2026-01-01T00:00:00Z",
 
 def approx_award_amount_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 of award amounts per type and currency (mergeable sketches)."""
-    dims = latest_by(history, [AWARD], [MODIFIED, "comp_stt_cd"], ["comp_typ_ds", "curr_cd_txt"])
-    amounts = history.where(F.col("comp_amt").isNotNull()).select(AWARD, "comp_amt").distinct()
-    rows = amounts.join(dims, AWARD).select(
-        none_label("comp_typ_ds").alias("comp_typ_ds"), none_label(trim_upper("curr_cd_txt")).alias("currency"), "comp_amt"
+    awards = latest_by(history, [AWARD], [MODIFIED, "comp_stt_cd"], ["comp_typ_ds", "curr_cd_txt"], F.collect_set("comp_amt").alias("amounts"))
+    rows = awards.select(
+        none_label("comp_typ_ds").alias("comp_typ_ds"), none_label(trim_upper("curr_cd_txt")).alias("currency"), F.explode("amounts").alias("comp_amt")
     )
     q = F.percentile_approx("comp_amt", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("comp_typ_ds", "currency").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -226,3 +226,22 @@ def approx_time_to_fulfil(history: DataFrame, accuracy: int = 10_000) -> DataFra
     q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
     out = done.groupBy("comp_typ_ds").agg(F.count(F.lit(1)).alias("completed_awards"), q.alias("q"))
     return out.select("comp_typ_ds", "completed_awards", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))
+
+
+def status_paths(history: DataFrame, support: float = 0.01, longest: int = 5) -> DataFrame:
+    """Sequences of statuses that at least a share ``support`` of all awards went through, in this order.
+
+    Other statuses may lie between.  Returns path (joined by '>'), steps, awards and support.  An award's
+    distinct versions count in order of their time; of versions at one time, the status decides.
+    """
+    version = F.struct(F.col(MODIFIED).alias("at"), trim_upper("comp_stt_cd").alias("status"))
+    known = history.where(F.col("comp_stt_cd").isNotNull()).groupBy(AWARD).agg(F.array_sort(F.collect_set(version)).alias("seen"))
+    # One row per distinct course would lose the counts that the miner needs, so awards stay rows.
+    courses = known.select(F.transform("seen", lambda x: F.array(x["status"])).alias("sequence")).checkpoint()
+    awards = courses.count()
+    if not awards:
+        return courses.select(F.lit("").alias("path"), F.lit(0).alias("steps"), F.lit(0).cast("long").alias("awards"), F.lit(0.0).alias("support"))
+    found = PrefixSpan(minSupport=support, maxPatternLength=longest).findFrequentSequentialPatterns(courses)
+    return found.select(
+        F.array_join(F.flatten("sequence"), ">").alias("path"), F.size("sequence").alias("steps"), F.col("freq").alias("awards"), (F.col("freq") / awards).alias("support")
+    )

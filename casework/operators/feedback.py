@@ -132,6 +132,22 @@ def approx_monthly_complainants(feedback: DataFrame, rsd: float = 0.01) -> DataF
     return rows.groupBy("month").agg(F.approx_count_distinct("pcid", rsd).cast("double").alias("approx_customers"))
 
 
+def daily_complainants(feedback: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """A sketch of each day's distinct complaining customers: a few kilobytes, whatever their number."""
+    rows = feedback.where(F.col("pcid").isNotNull()).select(utc_date("fdbk_crtd_ts").alias("day"), "pcid")
+    return rows.groupBy("day").agg(F.hll_sketch_agg("pcid", log2_registers).alias("customers"))
+
+
+def complainants_between(sketches: DataFrame, periods: DataFrame) -> DataFrame:
+    """``periods`` (first_day, last_day) with the approximate number of distinct customers in each, from daily sketches.
+
+    The error is about 1 % with 2**14 registers.  A period without feedback has 0.
+    """
+    within = F.col("day").between(F.col("first_day"), F.col("last_day"))
+    merged = periods.distinct().join(sketches, within, "left").groupBy("first_day", "last_day")
+    return merged.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("customers")), F.lit(0)).alias("customers"))
+
+
 def leg_struct() -> Column:
     """The four leg fields as a struct with the rolled-up JSON key names."""
     return F.struct(*[F.col(c).alias(k) for c, k in zip(LEG_COLUMNS, LEG_JSON_KEYS)])

@@ -12,6 +12,7 @@ from casework.operators.overrides import SETTLED_FROM, newest_overrides, newest_
 from casework.operators.timeline import max_before
 from casework.operators.versions import version_order
 from casework.plans.cases import objects
+from casework.sources import sinks
 from casework.sources.tables import read_table
 
 
@@ -61,7 +62,7 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     customer = ["persistentCustomerId", "customerAgent", "customerName", "primaryEmailAdr", "loyaltyMembers"]
     found = objects(spark, tables_dir, customer, ["customerCaseAgent"]).where("customer.persistentCustomerId is not null")
     agent = "customer_case.customerCaseAgent"
-    known = found.select(
+    known = sinks.stage(found.select(
         F.col("customer.persistentCustomerId").alias("pcid"),
         F.col(f"{agent}.recordId").alias("case_id"),
         "doc_seq",
@@ -72,7 +73,7 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("customer.customerName.lastName").alias("lst_nm"),
         F.lower(F.trim("customer.primaryEmailAdr")).alias("email"),
         F.col("customer.loyaltyMembers.loyaltyMemberId").alias("members"),
-    )
+    ), "customer-versions")
     who = latest_by(known, ["pcid"], version_order(), ["sfdc_acct_id", "frst_nm", "lst_nm", "email"])
     members = known.select("pcid", F.explode("members").alias("member")).groupBy("pcid").agg(F.sort_array(F.collect_set("member")).alias("loyalty_ids"))
 
@@ -97,9 +98,8 @@ def case_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All that happened on each case, from case files and histories, numbered in order."""
     found = objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseAgent", "caseCreatedDate", "caseClosedUtcTs"])
     case_id = F.col("customer_case.customerCaseAgent.recordId").alias("sfdc_case_id")
-    times = found.groupBy(case_id).agg(
-        F.min(parse_utc(F.col("customer_case.caseCreatedDate"))).alias("created"), F.max(parse_utc(F.col("customer_case.caseClosedUtcTs"))).alias("closed")
-    )
+    created, closed = (parse_utc(F.col(f"customer_case.{x}")) for x in ("caseCreatedDate", "caseClosedUtcTs"))
+    times = sinks.stage(found.groupBy(case_id).agg(F.min(created).alias("created"), F.max(closed).alias("closed")), "case-times")
 
     def event(rows: DataFrame, at: str, kind: str, record: str, detail: Column | None = None) -> DataFrame:
         text = F.lit(None).cast("string") if detail is None else detail

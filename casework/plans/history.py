@@ -119,6 +119,11 @@ def approx_time_to_fulfil(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_time_to_fulfil(history(spark, tables_dir))
 
 
+def award_status_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The courses that awards usually take through their statuses, with how many took each."""
+    return A.status_paths(history(spark, tables_dir, ["sfdc_comp_typ_id", "comp_lst_mdfd_ts", "comp_stt_cd"]))
+
+
 # --------------------------------------------------------- feedback history
 
 
@@ -162,6 +167,23 @@ def approx_monthly_complainants(spark: SparkSession, tables_dir: str) -> DataFra
 # ------------------------------------------------------------- history jobs
 
 
+def complainants_by_period(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Approximate distinct complaining customers of each month, and of the quarter and the year that end with it.
+
+    A customer of several months counts once in a year, so months can't be added up.  The daily sketches
+    are kept as a table at ``target``; any other period is answered from it without reading the history.
+    """
+    path = target or sinks.work_dir(spark, "daily-complainants")
+    FB.daily_complainants(feedback(spark, tables_dir, ["pcid", "fdbk_crtd_ts"])).write.mode("overwrite").parquet(path)
+    sketches = spark.read.parquet(path)
+    months = sketches.select(F.trunc("day", "month").alias("month")).distinct()
+    lengths = F.explode(F.array(*map(F.lit, (1, 3, 12))))
+    periods = months.select("month", lengths.alias("months")).select(
+        F.add_months("month", 1 - F.col("months")).alias("first_day"), F.last_day("month").alias("last_day")
+    )
+    return FB.complainants_between(sketches, periods)
+
+
 def register_history_views(spark: SparkSession, tables_dir: str) -> None:
     """Expose the history tables under their names for configured extract SQL."""
     for name in HISTORY_TABLES:

@@ -29,6 +29,7 @@ from casework.functions import rules as R
 from casework.functions.text import none_label, parse_utc, trim_upper
 from casework.operators.latest import latest_by
 from casework.plans.cases import objects
+from casework.sources import sinks
 from casework.sources.tables import read_table
 
 HELD_OUT_BUCKETS = 2  # of 10
@@ -76,7 +77,7 @@ def award_failure_estimator() -> Pipeline:
 
 def award_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out awards with the predicted probability that they end Failed or Void."""
-    data = award_outcomes(read_table(spark, tables_dir, "compensation_history"))
+    data = sinks.stage(award_outcomes(read_table(spark, tables_dir, "compensation_history")), "award-outcomes")
     train, test = data.where(~held_out("sfdc_comp_typ_id")), data.where(held_out("sfdc_comp_typ_id"))
     model = award_failure_estimator().fit(train)
     scored = model.transform(test)
@@ -126,7 +127,8 @@ def text_reason_estimator() -> Pipeline:
 def complaint_text_reason_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out cases with the reason category suggested from their complaint text."""
     objs = objects(spark, tables_dir, ["persistentCustomerId"], ["customerCaseAgent", "caseComplaintDesc", "subjectDesc"])
-    data = case_texts(objs).join(case_categories(read_table(spark, tables_dir, "compensation_history")), "case_id")
+    categories = case_categories(read_table(spark, tables_dir, "compensation_history"))
+    data = sinks.stage(case_texts(objs).join(categories, "case_id"), "case-texts")
     train, test = data.where(~held_out("case_id")), data.where(held_out("case_id"))
     model = text_reason_estimator().fit(train)
     labels = model.stages[0].labels

@@ -46,6 +46,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/casework/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that several steps read to a new folder once, and read them back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_orc(df: DataFrame, path: str) -> None:
     """Replace the contents of ``path`` with ``df`` as unpartitioned ORC."""
     df.write.mode("overwrite").orc(path)

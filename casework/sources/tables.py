@@ -47,20 +47,23 @@ def read_case_files(spark: SparkSession, tables_dir: str, columns: list[str] | N
     return df.repartition(partitions) if partitions else df
 
 
-def read_json_case_files(spark: SparkSession, path: str) -> DataFrame:
+#: Numbers for the files of one millisecond.
+_PATHS = 1 << 20
+
+
+def read_json_case_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read landed JSON case files (one document or array per file) as case-file rows.
 
     Each file becomes one row whose body is the whole file text, so that a
-    file is parsed, validated and quarantined as a unit.  ``doc_seq`` is a
-    64-bit hash of the path: stable across reruns, so reloading the same
-    files gives the same keys, without numbering files in one task.
+    file is parsed, validated and quarantined as a unit.  ``doc_seq`` rises with
+    the time at which files landed, and files of one millisecond are told apart
+    by a hash of their path.  So no task has to number files, and reloading the
+    same files gives the same keys.
     """
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(
-            F.xxhash64(F.col("_metadata.file_path")).alias("doc_seq"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("arrived_ts"),
-            F.col("value").alias("body"),
-        )
+    landed, path = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
+    return spark.read.text(folder, wholetext=True).select(
+        (F.unix_millis(landed) * _PATHS + F.pmod(F.xxhash64(path), F.lit(_PATHS))).alias("doc_seq"),
+        path.alias("file_name"),
+        landed.alias("arrived_ts"),
+        F.col("value").alias("body"),
     )

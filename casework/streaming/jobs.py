@@ -15,7 +15,7 @@ from casework.functions.text import trim_upper
 from casework.operators import versions as V
 from casework.schema import CASE_FILE_COLUMNS
 from casework.sources import sinks
-from casework.sources.documents import body_is_valid, case_objects, holds_only_objects, parse_documents
+from casework.sources.documents import body_is_valid, case_objects, explode_case_objects, holds_only_objects, parse_case_files, parse_documents
 
 
 def case_file_stream(
@@ -47,9 +47,15 @@ def _writer(stream: DataFrame, checkpoint: str, available_now: bool):
 INGEST_COLUMNS = ["doc_seq", "case_sfdc_case_id", "sfdc_comp_typ_id", "comp_stt_cd", "comp_amt", "curr_cd_txt", "sm_val_nb"]
 
 
+_AWARD_BLOCKS = ["persistentCustomerId"], ["customerCaseAgent", "customerCaseCompensation"]
+
+
 def file_award_values(files: DataFrame) -> DataFrame:
     """Award values of each file's case objects; equal rows within one file collapse."""
-    objs = case_objects(files, ["persistentCustomerId"], ["customerCaseAgent", "customerCaseCompensation"])
+    return award_values(case_objects(files, *_AWARD_BLOCKS))
+
+
+def award_values(objs: DataFrame) -> DataFrame:
     a = objs.select(
         "doc_seq",
         F.col("customer_case.customerCaseAgent.recordId").alias("case_sfdc_case_id"),
@@ -78,15 +84,14 @@ def start_incremental_ingest(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            good = body_is_valid(F.col("body")) & holds_only_objects(F.col("body"))
-            bad = batch.where(~good).select("doc_seq", "file_name", F.lit(batch_id).alias("batch_id"))
-            sinks.overwrite_partitions(bad, quarantine_dir, ["batch_id"])
-            values = file_award_values(batch.where(good)).withColumn("batch_id", F.lit(batch_id))
-            sinks.overwrite_partitions(values, output_dir, ["batch_id"])
-        finally:
-            batch.unpersist()
+        whole = batch.withColumn("whole", holds_only_objects(F.col("body")))
+        # Written once: both outputs read the parsed files, not the bodies.
+        parsed = sinks.stage(parse_case_files(whole, *_AWARD_BLOCKS, keep=("doc_seq", "file_name", "whole")), "parsed-batch")
+        good = F.col("valid") & F.col("whole")
+        bad = parsed.where(~good).select("doc_seq", "file_name", F.lit(batch_id).alias("batch_id"))
+        sinks.overwrite_partitions(bad, quarantine_dir, ["batch_id"])
+        values = award_values(explode_case_objects(parsed.where(good))).withColumn("batch_id", F.lit(batch_id))
+        sinks.overwrite_partitions(values, output_dir, ["batch_id"])
 
     return _writer(stream, checkpoint, available_now).foreachBatch(load).start()
 
