@@ -70,10 +70,27 @@ def _body(headers: dict[str, str], body: bytes) -> bytes:
             at = line + 1 + size
             at += 2 if body[at : at + 2] == b"\r\n" else 1
         body = b"".join(parts)
-    encoding = headers.get("content-encoding", "").lower()
-    if "gzip" in encoding:
-        return gzip.decompress(body)
-    return zlib.decompress(body) if "deflate" in encoding else body
+    for encoding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        if encoding.strip() in ("gzip", "x-gzip"):
+            body = gzip.decompress(body)
+        elif encoding.strip() == "deflate":
+            body = zlib.decompress(body)
+        elif encoding.strip() not in ("", "identity"):
+            raise ValueError(f"unknown encoding {encoding.strip()}")
+    return body
+
+
+def _text(headers: dict[str, str], body: bytes) -> str | None:
+    """The text of an HTTP body: of a page without its tags, of other text as it is, and None of anything else."""
+    kind = headers.get("content-type", "text/html").partition(";")[0].strip().lower()
+    page = kind in ("text/html", "application/xhtml+xml")
+    if not page and not kind.startswith("text/"):
+        return None
+    body = _body(headers, body)
+    declared = headers.get("content-type", "") + (str(body[:1024], "latin-1") if page else "")
+    charset = re.search(r"charset=[\"']?([\w-]+)", declared, re.IGNORECASE)
+    text = body.decode(charset[1] if charset else "utf-8", "replace")
+    return page_text(text, "xhtml" in kind) if page else text
 
 
 def page_text(page: str, xml: bool = False) -> str:
@@ -120,9 +137,7 @@ def _derive(record: bytes) -> Iterator[dict]:
     status, headers, body = _split(block)
     text = problem = None
     try:
-        body = _body(headers, body)
-        charset = re.search(r"charset=[\"']?([\w-]+)", headers.get("content-type", "") + str(body[:1024], "latin-1"), re.IGNORECASE)
-        text = page_text(body.decode(charset[1] if charset else "utf-8", "replace"), "xhtml" in headers.get("content-type", "").lower())
+        text = _text(headers, body)
     except (ValueError, LookupError, EOFError, OSError, zlib.error) as error:
         problem = f"unreadable body: {error}"
     common = {
@@ -144,7 +159,8 @@ def derivatives(records: DataFrame, record: str = "record") -> DataFrame:
     """Two linked records for every WARC response record in a binary column.
 
     Other record types and nulls give nothing.  What isn't a WARC record gives one metadata row that
-    says so in ``problem``, as does a body that can't be unpacked, which has no conversion.  ``headers``
+    says so in ``problem``, as does a body that can't be unpacked, which has no conversion.  Nor has one
+    that isn't text, such as an image.  Only tags of HTML are left out of a text.  ``headers``
     are the HTTP headers, ``source_digest`` is the response's payload digest.  Repeated records give
     repeated rows with the same ids.  Other columns are ignored.
     """
@@ -162,9 +178,9 @@ def derivatives(records: DataFrame, record: str = "record") -> DataFrame:
 
 
 def warc_record(derived: DataFrame) -> DataFrame:
-    """Add ``record``, each derived record as it stands in a WARC file."""
+    """Add ``record``, each derived record as it stands in a WARC file, with the response's digest as a field of its own."""
     lines = [("WARC-Type", "record_type"), ("WARC-Record-ID", "record_id"), ("WARC-Refers-To", "refers_to"), ("WARC-Target-URI", "target_uri")]
-    lines += [("WARC-Date", "date"), ("WARC-Block-Digest", "block_digest"), ("Content-Type", "content_type")]
+    lines += [("WARC-Date", "date"), ("WARC-Block-Digest", "block_digest"), ("WARC-Source-Digest", "source_digest"), ("Content-Type", "content_type")]
     head = F.concat(F.lit("WARC/1.1\r\n"), *(F.coalesce(F.concat(F.lit(f"{name}: "), F.col(column), F.lit("\r\n")), F.lit("")) for name, column in lines))
     content = F.coalesce("content", F.lit(""))
     whole = F.concat(head, F.lit("Content-Length: "), F.octet_length(content).cast("string"), F.lit("\r\n\r\n"), content, F.lit("\r\n\r\n"))

@@ -274,6 +274,24 @@ def test_compressed_response_with_its_record_end(spark):
     assert found["metadata"].source_digest == warc.digest(http)
 
 
+@pytest.mark.parametrize(
+    ("headers", "body", "text", "problem"),
+    [
+        ("Content-Type: image/png", b"\x89PNG\r\n\x1a\n<p>", None, None),
+        ("Content-Type: text/html\r\nContent-Encoding: br", b"\x0b\x02\x80", None, "unreadable body: unknown encoding br"),
+        ("Content-Type: text/plain", b"if a <b then c = d\n  e", "if a <b then c = d\n  e", None),
+        ("Content-Type: text/plain; charset=latin-1", b"caf\xe9", "café", None),
+        ("X-Other: 1", b"<p>one<p>two", "one\ntwo", None),
+        ("Content-Encoding: deflate, gzip", gzip.compress(zlib.compress(b"<b>one")), "one", None),
+    ],
+)
+def test_bodies_of_other_kinds(spark, headers, body, text, problem):
+    record = b"WARC/1.1\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\n" + headers.encode() + b"\r\n\r\n" + body
+    found = {r.record_type: r for r in warc.derivatives(spark.createDataFrame([(bytearray(record),)], "record binary")).collect()}
+    assert found["metadata"].problem == problem
+    assert (found["conversion"].content if text else found.get("conversion")) == text
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
