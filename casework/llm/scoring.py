@@ -168,7 +168,7 @@ def score_texts(
 
     def scored(table: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, _, which = keys(table)
-        count, half = answer(answered), len(tokens.key)
+        count, half = answer(answered, "<u8").astype(np.int64), len(tokens.key)
         model = _Automaton(tokens, which[:half], which[half:], count, texts_trained, size, trust)
         n, per_text = table.num_rows, tokens.text
         return pa.table(
@@ -182,7 +182,7 @@ def score_texts(
             }
         )
 
-    answered = answers(dealt.groupBy("block").applyInArrow(question, ASKED), ranges, total)
+    answered = answers(dealt.groupBy("block").applyInArrow(question, ASKED), ranges, total, "<u8")
     out = dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(scored, SCORES)
     return out.withColumn("train_tokens", F.lit(size[0]).cast("long"))
 
