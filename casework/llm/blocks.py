@@ -8,9 +8,9 @@ all blocks, and answers each block in the order of its question
 (:func:`answers`).  A common n-gram costs one key per block, not one per
 occurrence, so no key gathers more rows than there are blocks.
 
-The number of blocks follows from the corpus size.  With large executors, use
-larger blocks (``block_bytes``): up to blocks x ranges arrays are shuffled, though
-never more than there are keys.
+Up to blocks x ranges arrays are shuffled, though never more than there are
+keys.  So blocks grow with the corpus (:func:`blocks_for`): a terabyte makes four
+million arrays.  A task needs memory for about 20 times its block.
 """
 
 from __future__ import annotations
@@ -27,12 +27,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
+#: Beyond so many blocks, larger ones are used, up to the largest size.
+BLOCKS, LARGEST_BLOCK = 2000, 512 << 20
+
+
+def blocks_for(size: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """How many blocks, of at least ``block_bytes`` each, so many bytes of text fill."""
+    return max(1, math.ceil(size / max(block_bytes, min(size / BLOCKS, LARGEST_BLOCK))))
 
 
 def block_count(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks the texts fill."""
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(1, math.ceil(size / block_bytes))
+    return blocks_for(docs.agg(F.sum(F.octet_length(text))).first()[0] or 0, block_bytes)
 
 
 def any_block(count: int, *columns: str) -> Column:
@@ -95,10 +101,10 @@ ASKED = "part int, block int, keys binary, counts binary"
 ANSWERED = "block int, part int, counts binary"
 
 
-def ask(block: int, keys: np.ndarray, counts: np.ndarray, ranges: Ranges) -> pa.Table:
-    """A block's question: its distinct sorted keys, each with the block's own count."""
+def ask(block: int, keys: np.ndarray, counts: np.ndarray, ranges: Ranges, kind: str = "<u4") -> pa.Table:
+    """A block's question: its distinct sorted keys, each with the block's own count (a number of type ``kind``)."""
     found, cuts = ranges.cuts(keys)
-    rows = [(r, ranges.pack(keys[a:b]), squeeze(counts[a:b])) for r, a, b in zip(found.tolist(), cuts, cuts[1:], strict=False)]
+    rows = [(r, ranges.pack(keys[a:b]), squeeze(counts[a:b], kind)) for r, a, b in zip(found.tolist(), cuts, cuts[1:], strict=False)]
     return pa.table(
         {
             "part": pa.array([x[0] for x in rows], pa.int32()),
@@ -117,16 +123,16 @@ def total(group: np.ndarray, counts: np.ndarray, blocks: np.ndarray) -> np.ndarr
     return np.bincount(group, counts)[group]
 
 
-def answers(asked: DataFrame, ranges: Ranges, resolve: Resolve, kind: str = "<u4") -> DataFrame:
+def answers(asked: DataFrame, ranges: Ranges, resolve: Resolve, kind: str = "<u4", asked_kind: str = "<u4") -> DataFrame:
     """Answer all blocks: ``resolve`` gets the group of equal keys, the count and the block of each asked key.
 
-    ``kind`` is the number type of the answers.
+    ``kind`` is the number type of the answers, ``asked_kind`` that of the counts asked with.
     """
 
     def of_range(table: pa.Table) -> pa.Table:
         keys = [ranges.unpack(x) for x in table["keys"].to_pylist()]
         sizes = [len(x) for x in keys]
-        counts = np.concatenate([unsqueeze(x) for x in table["counts"].to_pylist()])
+        counts = np.concatenate([unsqueeze(x, asked_kind) for x in table["counts"].to_pylist()])
         group = np.unique(np.concatenate(keys), return_inverse=True)[1]
         found = resolve(group, counts, np.repeat(table["block"].to_numpy(), sizes))
         return pa.table(

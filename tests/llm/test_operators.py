@@ -114,6 +114,40 @@ def test_repeated_passages(docs, texts):
         assert {k for s in row.spans for k in range(s.start, s.start + s.words)} == gone
 
 
+def test_repeated_spans_are_paths_without_branches(docs, texts):
+    """Against a graph built from all texts at once."""
+    runs, first, before, after = {}, {}, {}, {}
+    for i, text in texts:
+        w = words(text, lower=False)
+        runs[i] = [tuple(w[j : j + 13]) for j in range(len(w) - 12)]
+        for a, b in zip([None, *runs[i]], [*runs[i], None], strict=True):
+            after.setdefault(a, set()).add(b)
+            before.setdefault(b, set()).add(a)
+        for run in runs[i]:
+            first.setdefault(run, i)
+    branches = 0
+    for row in substrings.remove_repeats(docs).collect():
+        paths = []
+        for j, run in enumerate(runs[row.id]):
+            if first[run] == row.id:
+                continue
+            last = runs[row.id][j - 1] if j else None
+            if paths and sum(paths[-1]) == j + 12 and len(after[last]) == len(before[run]) == 1:
+                paths[-1][1] += 1
+            else:
+                branches += bool(paths) and sum(paths[-1]) == j + 12
+                paths.append([j, 13])
+        assert [[s.start, s.words] for s in row.spans] == paths
+    assert branches > 10
+
+
+def test_number_of_arrays_exchanged():
+    for size, most in ((10**9, 10**5), (10**12, 10**7)):
+        count = blocks.blocks_for(size)
+        assert count << blocks.Ranges(count).bits < most
+    assert blocks.blocks_for(0) == 1
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert similar.near_copies(none).count() == substrings.remove_repeats(none).count() == 0
