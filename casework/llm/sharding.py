@@ -79,8 +79,11 @@ def with_slots(rows: DataFrame, shard: str, order: list[str], parts: int) -> Dat
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
     """Every document's shard and its slot there, and the shard it would have if one more were added.
 
-    The document's id and the number of shards decide.  A null text has no bytes.
+    The document's id and the number of shards decide.  A null text has no bytes.  Only a shard that opens
+    a region takes rows solely into itself, so ``shards`` must fill whole regions.
     """
+    if shards < 1 or shards % REGION:
+        raise ValueError(f"the number of shards must be a multiple of {REGION}, not {shards}")
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     text = F.coalesce("text", F.lit("")).cast("binary")
     sized = docs.select(

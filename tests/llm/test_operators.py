@@ -163,6 +163,15 @@ def test_new_shard_only_takes_rows_into_itself(spark):
     assert len(sizes) == 8 and min(sizes) > 400
 
 
+def test_shards_fill_whole_regions(spark, tmp_path):
+    spark.createDataFrame([(i, "a b") for i in range(500)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for shards in (4, 12):
+        moved = sharding.document_shards(spark, str(tmp_path), shards).where("shard <> grown_shard")
+        assert {r.grown_shard for r in moved.collect()} == {shards}
+    with pytest.raises(ValueError, match="multiple of 4"):
+        sharding.document_shards(spark, str(tmp_path), 9)
+
+
 def test_changed_weight_moves_rows_to_or_from_its_subtree(spark):
     tree = sharding.even_tree(8)
     tree["region0"]["rack0"][1] = 3.0
