@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casework.functions.text import none_label, parse_utc, strip_leading_zeros, trim_upper, utc_month
 from casework.operators import entities as E
 from casework.operators.latest import latest_by
+from casework.operators.matching import match_customers
 from casework.operators.overrides import SETTLED_FROM, newest_overrides, newest_values, settlement
 from casework.operators.timeline import max_before
 from casework.operators.versions import version_order
@@ -57,6 +58,23 @@ def award_recipient_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.unionByName(awards.where("comp_typ_acct_nb is null"), allowMissingColumns=True)
 
 
+def customer_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of case files that are probably one person registered under several ids, by their newest file."""
+    fields = {
+        "id": "persistentCustomerId",
+        "first_name": "customerName.firstName",
+        "last_name": "customerName.lastName",
+        "birth_date": "birthDate",
+        "email": "primaryEmailAdr",
+        "phone": "primaryPhoneNum",
+        "street": "mailingAdr.addressLine1Text",
+        "postal_code": "mailingAdr.postalCode",
+    }
+    found = objects(spark, tables_dir, sorted({path.split(".")[0] for path in fields.values()}), ["caseNum"])
+    versions = found.select("doc_seq", "elem_pos", *E.fields("customer", fields))
+    return match_customers(latest_by(versions, ["id"], ["doc_seq", -F.col("elem_pos")], list(fields)[1:]))
+
+
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per customer: who they are, how to reach them, and how many cases, awards and feedbacks they had."""
     customer = ["persistentCustomerId", "customerAgent", "customerName", "primaryEmailAdr", "loyaltyMembers"]
