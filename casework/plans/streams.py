@@ -64,3 +64,12 @@ def overdue_award_alarms(spark: SparkSession, tables_dir: str, out_dir: str | No
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     S.run_to_end(S.start_award_progress(reader.parquet(f"{tables_dir}/compensation_history.parque[t]"), f"{base}/awards", f"{base}/checkpoint"))
     return S.overdue_awards(sinks.read_keyed(spark, f"{base}/awards", S.award_progress(history)))
+
+
+def awards_without_case_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Awards whose case arrived in no file around the time of the award, found while both stream in."""
+    base = out_dir or sinks.work_dir(spark, "orphan-awards")
+    awards = read_table(spark, tables_dir, "compensation_history", ["sfdc_comp_typ_id", "sfdc_case_id", "comp_crtd_ts"])
+    stream = spark.readStream.schema(awards.schema).parquet(f"{tables_dir}/compensation_history.parque[t]")
+    S.run_to_end(S.start_orphan_awards(stream, _stream(spark, tables_dir, None), f"{base}/awards", f"{base}/checkpoint"))
+    return spark.read.schema(awards.schema).parquet(f"{base}/awards").distinct()

@@ -226,3 +226,36 @@ def overdue_awards(progress: DataFrame, hours: int = 720) -> DataFrame:
     late = due.where((F.col("alarm_ts") <= F.lit(now).cast("timestamp")) & (F.col("closed").isNull() | (F.col("closed") > F.col("alarm_ts"))))
     before = F.array_max(F.filter("seen", lambda x: x["changed"] <= F.col("alarm_ts")))
     return late.select("sfdc_comp_typ_id", "alarm_ts", before["status"].alias("status"))
+
+
+# ------------------------------------------------- awards without a case file
+
+
+def start_orphan_awards(
+    awards: DataFrame,
+    files: DataFrame,
+    output_dir: str,
+    checkpoint: str,
+    days_before: int = 90,
+    days_after: int = 30,
+    lateness: str = "30 days",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Report awards whose case arrived in no file from ``days_before`` days before the award to ``days_after`` after it.
+
+    An outer join of two streams.  An award is reported once both streams have moved on so far that its
+    case can no longer arrive in time; until then it waits in the checkpoint, as do the case ids of that
+    span.  Rows more than ``lateness`` behind the newest of an earlier batch may be ignored.  An award
+    without a case id has no case file; one without a creation time is never reported.
+    """
+    cases = case_objects(files, ["persistentCustomerId"], ["customerCaseAgent"], keep=("arrived_ts",)).select(
+        "arrived_ts", F.col("customer_case.customerCaseAgent.recordId").alias("arrived_case_id")
+    )
+    made = awards.where("comp_crtd_ts is not null").select("sfdc_comp_typ_id", "sfdc_case_id", "comp_crtd_ts")
+    # Literal intervals: from them Spark derives how long a row can still find a partner.
+    in_time = F.expr(f"arrived_ts >= comp_crtd_ts - INTERVAL {days_before} DAYS AND arrived_ts <= comp_crtd_ts + INTERVAL {days_after} DAYS")
+    joined = made.withWatermark("comp_crtd_ts", lateness).join(
+        cases.withWatermark("arrived_ts", lateness), (F.col("sfdc_case_id") == F.col("arrived_case_id")) & in_time, "left_outer"
+    )
+    orphans = joined.where("arrived_case_id is null").select(made.columns)
+    return _writer(orphans, checkpoint, available_now).format("parquet").start(output_dir)
