@@ -93,6 +93,24 @@ def recipient_stage(objs: DataFrame, pairing: str = "paired") -> DataFrame:
     return with_recipient(j2, E.recipient_customers(objs))
 
 
+def distinct_recipient_rows(objs: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns of :func:`recipient_stage`, which include its join keys, as distinct rows.
+
+    Other columns are dropped from each side before it is deduplicated, so the joined rows, far more
+    and wider than either side's, are distinct without an aggregation that would hold them in memory.
+    """
+
+    def kept(df: DataFrame, but: str | None = None) -> DataFrame:
+        return df.select(*[c for c in df.columns if c in columns and c != but]).distinct()
+
+    cases = kept(E.cases(objs, deduplicate=False), "sfdc_acct_id")
+    values = kept(E.award_values(objs).select("case_sfdc_case_id", "case_nb", *E.award_value_columns()))
+    recipients = kept(customer_with_loyalty(objs), "pcid").withColumnRenamed("sfdc_acct_id", "r_acct")
+    j = cases.join(values, ["case_sfdc_case_id", "case_nb"], "left")
+    j = j.join(recipients, F.col("comp_typ_acct_nb") == F.col("r_acct"), "left")
+    return j.withColumnRenamed("r_acct", "sfdc_acct_id").select(*columns)
+
+
 def wide_cases(objs: DataFrame, pairing: str = "paired") -> DataFrame:
     """The 88-column wide case view from case objects; ``pairing`` as in :func:`compensation_values`."""
     j3 = recipient_stage(objs, pairing)

@@ -123,6 +123,11 @@ def curated_compensation(j3: DataFrame) -> DataFrame:
     return j3.select(*CURATED_COMPENSATION_SOURCES).distinct().select(*curated_compensation_layout())
 
 
+def curated_compensation_of(objs: DataFrame) -> DataFrame:
+    """The rows of :func:`curated_compensation` from case objects, deduplicated before they are joined."""
+    return J.distinct_recipient_rows(objs, CURATED_COMPENSATION_SOURCES).select(*curated_compensation_layout())
+
+
 def _recipient_accounts(objs: DataFrame) -> DataFrame:
     """Distinct account ids of all customer blocks: the accounts a recipient can resolve to."""
     return objs.select(F.col("customer.customerAgent.recordId").alias("known_acct")).where(

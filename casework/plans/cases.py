@@ -225,7 +225,7 @@ def published_event_changes(spark: SparkSession, tables_dir: str, published_at:
 
 def curated_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated compensation rows (111 columns) keyed by case id and award id."""
-    return P.curated_compensation(J.recipient_stage(staged_objects(spark, tables_dir, "curated-objects")))
+    return P.curated_compensation_of(staged_objects(spark, tables_dir, "curated-objects"))
 
 
 def _load(spark: SparkSession, df: DataFrame, name: str, target: str | None) -> DataFrame:

@@ -71,12 +71,11 @@ def ingest_files(
     if not gate["has_compensation"]:
         return False
 
-    # The recipient stage feeds two targets; write it once instead of joining twice.
     J.recipient_stage(objs).write.mode("overwrite").parquet(targets.staged_recipients)
     j3 = spark.read.parquet(targets.staged_recipients)
     bookings = E.case_bookings(objs)
     loads = [
-        (P.curated_compensation(j3), targets.curated_compensation),
+        (P.curated_compensation_of(objs), targets.curated_compensation),
         (P.curated_bookings(objs), targets.curated_bookings),
         (P.curated_tickets(objs), targets.curated_tickets),
         (P.curated_feedback(objs), targets.curated_feedback),

@@ -166,6 +166,24 @@ def test_curated_compensation_has_no_duplicate_rows(spark):
     assert c1.count() == 1
 
 
+def test_curated_compensation_holds_no_joined_rows_to_deduplicate(spark):
+    from casework.operators import publish as P
+
+    members = [{"loyaltyMemberId": "M1", "carrierCode": "DL"}, {"loyaltyMemberId": "M1", "carrierCode": "KL"}]
+    docs = [
+        document("P1", "A1", "C1", awards=[award("W1", "A1", [value(3, "USD", None), value(3, "USD", None)])], members=members),
+        document("P1", "A2", "C1", awards=[award("W1", "A1", [value(3, "USD", None)]), award("W2", None, [value(4, "EUR", 1)])]),
+        document("P2", "A1", "C2"),
+        document("P2", "A1", "C2"),
+    ]
+    objs = objs_of(spark, docs)
+    rows = P.curated_compensation_of(objs)
+    expected = P.curated_compensation(J.recipient_stage(objs))
+    assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # from the root down, joins come first
+
+
 def test_product_pairing_in_the_wide_view(spark):
     doc = document("P1", "A1", "C1", awards=[award("W1", "A1", [value(10, "USD", 100), value(20, "EUR", 200)])])
     objs = objs_of(spark, [doc])
