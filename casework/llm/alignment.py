op13_token_alignment: add up common pairs where the documents lie

Symptom: every document was shuffled with the list of all its token pairs, only to meet their counts; that was 371 of the 448 MB shuffled for 0.51 GB of documents.
Evidence: a few common pairs make up most links, and the stage that dealt documents out by block wrote nearly all of the shuffled data.
Fix: counts of common pairs, at most 2**20 of them at any corpus size, go to all tasks; only rare pairs and short rows are shuffled. A pair is one column, and a block's largest arrays are freed earlier.
Effect: at 0.6 GB of input CPU 953 -> 916 s, shuffle 0.47 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 69 -> 65 s, peak JVM execution memory of a task 110 -> 69 MB; at 6 GB of input CPU 7957 -> 7587 s, shuffle 4.71 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 8.56 GB, longest task 198 -> 187 s, peak JVM execution memory of a task 153 -> 126 MB; with hot keys, at 0.6 GB of input CPU 351 -> 417 s, shuffle 0.29 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 106 -> 69 MB.

@@ -7,19 +7,23 @@ group, each token is linked with the other side's tokens that overlap it.
 
 A pair of linked ids counts once for each document that has it.  Texts are
 handled in blocks of a few megabytes.  A block hands on its distinct pairs with
-the number of its documents that have them, and each document only keeps the
-places of its own pairs in the block's list.  So what Spark adds up are pairs of
+the number of its documents that have them.  So what Spark adds up are pairs of
 blocks, not of tokens, and every text is encoded once.
+
+Most links are of a few common pairs.  Their counts go to all tasks, which add
+them up where the documents lie.  Only what is left, the rare pairs, meets its
+counts in a shuffle.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +35,23 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from casework.llm.blocks import slices
-from casework.sources.sinks import work_dir
+from casework.sources.sinks import stage, work_dir
 from casework.sources.tables import read_table
 
 #: Bytes of text in a block.
 BLOCK = 4 << 20
 
+#: At most so many pairs are common, however large the corpus: each has at least this part of all counts.
+COMMON = 1 << 20
+
 #: How the byte-level vocabulary cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-# Rows of documents have pairs and times, the one row of their block has a, b and documents.
-_ENCODED = f"block long, id long, {_DOCUMENT}, pairs array<int>, times array<int>, a array<int>, b array<int>, documents array<int>"
+# A pair of ids is one number, the A id times 2**32 plus the B id.  Rows of documents have
+# pairs and times, the one row of their block has distinct and documents.
+_ENCODED = f"block long, id long, {_DOCUMENT}, pairs array<long>, times array<int>, distinct array<long>, documents array<int>"
+_JUDGED = f"block long, id long, {_DOCUMENT}, pairs array<long>, times array<int>, n_best long, count_sum long"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -57,7 +66,9 @@ class _Vocabulary:
     def spell(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of a row of tokens."""
         length = self.length[ids]
-        return self.data[np.repeat(self.first[ids] - np.cumsum(length) + length, length) + np.arange(length.sum())]
+        place = np.repeat(self.first[ids] - np.cumsum(length) + length, length)
+        place += np.arange(len(place))
+        return self.data[place]
 
 
 class ByteTokens(_Vocabulary):
@@ -107,6 +118,13 @@ class Side:
         self.start = self.end - length
 
 
+def _encoded(texts: list[str], vocabulary: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts' tokens, and the text of each."""
+    encoded = vocabulary.encode(texts)
+    text = np.repeat(np.arange(len(texts)), [len(x) for x in encoded])
+    return np.fromiter(chain.from_iterable(encoded), np.int64, len(text)), text
+
+
 def _sides(texts: pa.Array, vocabularies: tuple[_Vocabulary, ...]) -> list[Side]:
     """The tokens of all texts that every vocabulary spells byte by byte, a space put before each."""
     full = texts.fill_null("").to_pylist()
@@ -114,9 +132,7 @@ def _sides(texts: pa.Array, vocabularies: tuple[_Vocabulary, ...]) -> list[Side]
     length = pc.binary_length(texts.fill_null("").cast(pa.binary())).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     spelled, found = length > 1, []
     for vocabulary in vocabularies:
-        encoded = vocabulary.encode(full)
-        text = np.repeat(np.arange(len(full)), [len(x) for x in encoded])
-        ids = np.fromiter(chain.from_iterable(encoded), np.int64, len(text))
+        ids, text = _encoded(full, vocabulary)
         spelled &= np.bincount(text, vocabulary.length[ids], len(full)) == length
         other = vocabulary.spell(ids[spelled[text]]) != data[np.repeat(spelled, length)]
         spelled[np.repeat(np.flatnonzero(spelled), length[spelled])[other]] = False
@@ -129,10 +145,11 @@ def coalesce(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
     start, end = np.concatenate((a.start, b.start)), np.concatenate((a.end, b.end))
     order = np.lexsort((end, start))
     reached = np.maximum.accumulate(end[order])
-    breaks = np.ones(len(order), np.int64)
+    breaks = np.zeros(len(order), bool)
     breaks[1:] = start[order][1:] >= reached[:-1]
+    del start, end, reached  # a block's largest arrays
     group = np.empty(len(order), np.int64)
-    group[order] = np.cumsum(breaks) - 1
+    group[order] = np.cumsum(breaks)
     return group[: len(a.ids)], group[len(a.ids) :]
 
 
@@ -166,13 +183,17 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
 
 
 def align_block(block: int, ids: pa.Array, texts: pa.Array, first: ByteTokens, second: PieceTokens) -> pa.Table:
     """A row for each text and one with the block's distinct pairs of linked ids."""
     (a, b), n = _sides(texts, (first, second)), len(texts)
-    groups, (left, right) = coalesce(a, b), overlaps(a, b)
+    groups = coalesce(a, b)
+    n_groups = np.bincount(a.text[_last(groups[0])], minlength=n)
+    digests = pa.array(_written(a, b, groups, n, _names(max(len(first.length), len(second.length)))), pa.string())
+    del groups  # as large as the links
+    left, right = overlaps(a, b)
     known, at = _distinct(a.ids[left] << 32 | b.ids[right])
     size = max(1, len(known))
     own, place = _distinct(a.text[left] * size + at)  # by text, as the links are
@@ -183,33 +204,36 @@ def align_block(block: int, ids: pa.Array, texts: pa.Array, first: ByteTokens, s
             "id": ids,
             "n_a": np.bincount(a.text, minlength=n),
             "n_b": np.bincount(b.text, minlength=n),
-            "n_groups": np.bincount(a.text[_last(groups[0])], minlength=n),
+            "n_groups": n_groups,
             "n_links": np.bincount(a.text[left], minlength=n),
-            "groups_sha256": pa.array(_written(a, b, groups, n, _names(max(len(first.length), len(second.length)))), pa.string()),
-            "pairs": _lists(ends, own % size),
-            "times": _lists(ends, np.bincount(place)),
+            "groups_sha256": digests,
+            "pairs": _lists(ends, known[own % size]),
+            "times": _lists(ends, np.bincount(place).astype(np.int32)),
         }
     )
+    documents = np.bincount(own % size, minlength=size)[: len(known)].astype(np.int32)
     one = np.array([0, len(known)])
-    pairs = {"a": known >> 32, "b": known & 0xFFFFFFFF, "documents": np.bincount(own % size, minlength=size)[: len(known)]}
-    return pa.concat_tables([rows, pa.table({"block": [block]} | {k: _lists(one, v) for k, v in pairs.items()})], promote_options="default")
+    pairs = {"block": [block], "distinct": _lists(one, known), "documents": _lists(one, documents)}
+    return pa.concat_tables([rows, pa.table(pairs)], promote_options="default")
 
 
-def _judge(documents: pa.Table, counted: pa.Table) -> pa.Table:
-    """Add up the counts of each document's pairs."""
-    place = np.argsort(counted["pos"].to_numpy())
-    count, best = counted["count"].to_numpy()[place], counted["best"].to_numpy()[place]
+def judge(documents: pa.Table, counted: pa.Table) -> pa.Table:
+    """Add the counts of the pairs in ``counted`` to their documents, which keep only their other pairs."""
     lists, n = documents["pairs"].combine_chunks(), documents.num_rows
-    pairs, times = lists.flatten().to_numpy(), documents["times"].combine_chunks().flatten().to_numpy().astype(np.int64)
+    pairs, times = lists.flatten(), documents["times"].combine_chunks().flatten().to_numpy()
     text = np.repeat(np.arange(n), lists.value_lengths().to_numpy())
-    sums = np.zeros((2, n), np.int64)
-    np.add.at(sums[0], text, times * best[pairs])
-    np.add.at(sums[1], text, times * count[pairs])
-    kept = {c: documents[c] for c in ("n_a", "n_b", "n_groups", "n_links")}
-    return pa.table({"doc_id": documents["id"], **kept, "n_best": sums[0], "count_sum": sums[1], "groups_sha256": documents["groups_sha256"]})
-
-
-def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = BLOCK) -> DataFrame:
+    place = pc.index_in(pairs, counted["pair"].combine_chunks())
+    known, place = place.is_valid().to_numpy(zero_copy_only=False), place.drop_null().to_numpy()
+    changed = {}
+    for name, column in (("n_best", "best"), ("count_sum", "count")):
+        changed[name] = documents[name].to_numpy().copy()
+        np.add.at(changed[name], text[known], times[known] * counted[column].to_numpy()[place].astype(np.int64))
+    ends = np.append(0, np.cumsum(np.bincount(text[~known], minlength=n)))
+    changed |= {"pairs": _lists(ends, pairs.to_numpy()[~known]), "times": _lists(ends, times[~known])}
+    return pa.table({c: changed.get(c, documents[c]) for c in documents.column_names})
+
+
+def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = BLOCK, common_pairs: int = COMMON) -> DataFrame:
     """How the tokens of two vocabularies cover each text, a space put before it.
 
     ``byte_path`` is a byte-level vocabulary of ranks (A), ``piece_path`` a SentencePiece
@@ -235,14 +259,28 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_column: st
     # Written before anything reads it: a block's number and contents then stay as they are.
     staged = work_dir(spark, "aligned-tokens")
     docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(encode, _ENCODED).write.parquet(staged)
-    asked = spark.read.parquet(staged).where("a is not null").select("block", F.posexplode(F.arrays_zip("a", "b", "documents")).alias("pos", "pair"))
-    asked = asked.select("block", "pos", "pair.*")
-    counts = asked.groupBy("a", "b").agg(F.sum("documents").alias("count"))
+    asked = spark.read.parquet(staged).where("distinct is not null").select("block", F.explode(F.arrays_zip(F.col("distinct").alias("pair"), "documents")).alias("asked")).select("block", "asked.*")
+    counts = asked.groupBy("pair").agg(F.sum("documents").alias("count"))
     # At most as many rows for an A id as there are B ids.
-    judged = counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("a")))
-    counted = asked.join(judged, ["a", "b"]).select("block", "pos", "count", "best")
-    documents = spark.read.parquet(staged).where("a is null").select("block", "id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times")
-    return documents.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_judge, ALIGNED)
+    same_a = Window.partitionBy(F.shiftright("pair", 32))
+    counts = stage(counts.withColumn("best", F.col("count") == F.max("count").over(same_a)), "token-pairs")
+    least = math.ceil((counts.agg(F.sum("count")).first()[0] or 0) / common_pairs)
+    common = counts.where(F.col("count") >= least)
+    known = common.toArrow()
+
+    def judge_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1)).tolist()
+            for i, j in pairwise([*starts, batch.num_rows]):
+                yield from judge(pa.Table.from_batches([batch.slice(i, j - i)]), known).to_batches()
+
+    def judge_rare(documents: pa.Table, counted: pa.Table) -> pa.Table:
+        return judge(documents, counted).rename_columns({"id": "doc_id"}).select([x.split()[0] for x in ALIGNED.split(", ")])
+
+    documents = spark.read.parquet(staged).where("distinct is null").drop("distinct", "documents").withColumns({c: F.lit(0).cast("long") for c in ("n_best", "count_sum")})
+    documents = documents.mapInArrow(judge_common, _JUDGED)
+    rare = asked.drop("documents").join(F.broadcast(common), "pair", "left_anti").join(counts.where(F.col("count") < least), "pair")
+    return documents.groupBy("block").cogroup(rare.groupBy("block")).applyInArrow(judge_rare, ALIGNED)
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,10 +65,10 @@ def plain(texts, paths):
     return rows
 
 
-@pytest.mark.parametrize("block_bytes", [1, 200, 8 << 20])
-def test_equals_plain_version(spark, paths, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "common_pairs"), [(1, 1 << 20), (200, 1 << 20), (8 << 20, 1 << 20), (200, 1), (200, 100), (8 << 20, 100)])
+def test_equals_plain_version(spark, paths, block_bytes, common_pairs):
     docs = spark.createDataFrame([(i, x, "clash") for i, x in enumerate(TEXTS)], "doc_id long, text string, block string").repartition(3)
-    found = {r["doc_id"]: tuple(r)[1:] for r in align_tokens(docs, *paths, block_bytes=block_bytes).collect()}
+    found = {r["doc_id"]: tuple(r)[1:] for r in align_tokens(docs, *paths, block_bytes=block_bytes, common_pairs=common_pairs).collect()}
     assert [found[i] for i in range(len(TEXTS))] == plain(TEXTS, paths)
 
 
@@ -86,5 +86,31 @@ def test_texts_that_a_vocabulary_cannot_spell_have_no_tokens(spark, paths):
     assert rows[3][0] is None and rows[3][1] == 1
 
 
+def shuffled_bytes(plan):
+    """Bytes of rows that the exchanges of a plan wrote, which ran without adaptive execution."""
+    own = plan.metrics().get("dataSize").get().value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_common_pairs_are_not_shuffled_with_their_documents(spark, paths):
+    text = " ".join(map(str, range(1000)))
+    docs = spark.createDataFrame([(i, text) for i in range(50)], "doc_id long, text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        aligned = align_tokens(docs, *paths)
+        assert len(aligned.collect()) == 50
+        assert 0 < shuffled_bytes(aligned._jdf.queryExecution().executedPlan()) < 50 * 1000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark, paths):
+    rows = [(7, "one text"), (7, "one text"), (7, "another text"), (None, "one text"), (None, None)]
+    found = align_tokens(spark.createDataFrame(rows, "doc_id long, text string"), *paths, common_pairs=2).collect()
+    expected = [(i, *row) for (i, _), row in zip(rows, plain([x for _, x in rows], paths), strict=True)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(spark, paths):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths).collect() == []
